@@ -20,6 +20,9 @@ CSV_OPTIONS = {
     "escape": '"',
     "timestampFormat": TIMESTAMP_FORMAT,
     "dateFormat": "yyyy-MM-dd",
+    # keep leading and trailing white space of text cells (the writer trims it by default)
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 

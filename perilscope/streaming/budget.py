@@ -25,16 +25,19 @@ def start_live_budget_stream(spark: SparkSession, source: str, baseline: DataFra
     """After each micro-batch, replace ``table`` with the budget report at as_of = the latest
     landing seen so far.
 
-    Per tracked city the stream keeps the request with the latest requested_at (ties: largest
-    fetch_id) among all landed rows, usable or not, with its 24-hour summary — exactly the
-    request the batch report would pick at that as_of.  ``baseline`` is the event side
+    Per city the stream keeps the request with the latest requested_at (ties: largest fetch_id)
+    among all landed rows, usable or not, with its 24-hour summary — exactly the request the
+    batch report would pick at that as_of — and the city's latest landing; the state has one
+    row per city.  ``baseline`` is the event side
     (pair table), computed once and materialized by the caller.
     """
     rows = read_stream(spark, source, FORECAST_PAYLOADS, max_files_per_trigger)
-    cities = climate.select("city").distinct()
-    tracked = rows.join(F.broadcast(cities), "city", "left_semi")
+    cities = climate.select("city", F.lit(True).alias("_tracked")).distinct()
+    # Every landed row moves as_of forward; only tracked cities' bodies need parsing.
+    marked = (rows.join(F.broadcast(cities), "city", "left")
+              .withColumn("payload", F.when(F.col("_tracked"), F.col("payload"))))
     values = ["usable", "avg_temp", "total_rain_24h", "avg_wind"]
-    state = (summarize_request(tracked, weather).groupBy("city")
+    state = (summarize_request(marked.drop("_tracked"), weather).groupBy("city")
              .agg(F.max(F.struct("requested_at", "fetch_id", *values)).alias("_m"),
                   F.max("landed_at").alias("_landed")))
 
