@@ -95,18 +95,20 @@ def median_imputation(events: DataFrame, measures: Sequence[str], keys: Sequence
 
     Returns ``(group_medians, national_medians)``: ``keys + measures`` per group (null where a
     group has no value) and one row of whole-column medians of the group-filled values.
-    Both passes read only the narrow (keys, measures) projection, which column pruning pushes
-    to the scan.
-    Both small results are materialized: every later plan reads them several times.
+    Both passes read only the narrow (keys, measures) projection, which is written once and
+    read back, so the raw rows are scanned once for all of the passes; both small results are
+    materialized too, as later plans read them several times.
     """
     keys = list(keys)
-    narrow = events.select(*keys, *measures)
-    largest, total = group_size_bounds(narrow, keys)
-    group = materialize(exact_medians(narrow, keys, measures, settings, largest))
+    narrow = materialize(events.select(*keys, *measures), "measures")
+    total = narrow.count()
+    # the whole table bounds every group; count per group only when that bound is too loose
+    largest = total if total <= settings.small_group else group_size_bounds(narrow, keys)[0]
+    group = materialize(exact_medians(narrow, keys, measures, settings, largest), "group_medians")
     gm = group.select(*keys, *[F.col(c).alias(f"_gm_{c}") for c in measures])
     filled = (narrow.join(F.broadcast(gm), keys, "left")
               .select(*keys, *[F.coalesce(F.col(c), F.col(f"_gm_{c}")).alias(c) for c in measures]))
-    national = materialize(exact_medians(filled, [], measures, settings, total))
+    national = materialize(exact_medians(filled, [], measures, settings, total), "national_medians")
     return group, national
 
 

@@ -46,9 +46,10 @@ def run_folder(spark: SparkSession, *parts: str) -> str:
     return os.path.join(checkpoint_root(spark), "perilscope", *parts, uuid.uuid4().hex)
 
 
-def materialize(df):
-    """Compute a small intermediate table once and cut its lineage (reliable checkpoint in the
-    session's checkpoint folder), so later plans that use it several times do not recompute it.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df, label: str = "stage"):
+    """Compute an intermediate table once, write it as Parquet under the checkpoint folder and
+    read it back, so later plans that use it several times neither recompute it nor carry its
+    lineage.  The written copy survives lost executors."""
+    path = run_folder(df.sparkSession, "stages", label)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
