@@ -384,6 +384,18 @@ SELECT coalesce(v.state, b.state) AS state, coalesce(v.disaster_type, b.disaster
 FROM v FULL OUTER JOIN b ON v.state = b.state AND v.disaster_type = b.disaster_type
 """
 
+# Per pair and start month: event count, share of the pair's dated events, peak flag.
+HAZARD_SEASONALITY_SQL = f"""
+WITH per_month AS (
+    SELECT state, disaster_type, start_month, count(*) AS events_in_month
+    FROM ({CLEAN_EVENTS_SQL}) c WHERE start_month BETWEEN 1 AND 12 GROUP BY ALL
+)
+SELECT state, disaster_type, start_month, events_in_month,
+       events_in_month / sum(events_in_month) OVER (PARTITION BY state, disaster_type) AS month_share,
+       events_in_month = max(events_in_month) OVER (PARTITION BY state, disaster_type) AS is_peak_month
+FROM per_month
+"""
+
 QUERIES = {
     "clean_events": CLEAN_EVENTS_SQL,
     "budget_clean_events": BUDGET_CLEAN_EVENTS_SQL,
@@ -402,4 +414,5 @@ QUERIES = {
     "hazard_spelling_audit": HAZARD_SPELLING_AUDIT_SQL,
     "rolling_event_years": ROLLING_EVENT_YEARS_SQL,
     "cleaning_profile_comparison": CLEANING_PROFILE_COMPARISON_SQL,
+    "hazard_seasonality": HAZARD_SEASONALITY_SQL,
 }

@@ -221,6 +221,10 @@ def rolling_event_years(spark: SparkSession, root: str) -> DataFrame:
     return reports.rolling_event_years(clean_events(spark, root))
 
 
+def hazard_seasonality(spark: SparkSession, root: str) -> DataFrame:
+    return reports.hazard_seasonality(clean_events(spark, root))
+
+
 def register_analysis_tables(spark: SparkSession, root: str) -> DataFrame:
     history = vulnerability_history(tables.disaster_events(spark, root))
     baseline = score_baseline(history.baseline())

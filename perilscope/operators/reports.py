@@ -109,6 +109,25 @@ def rolling_event_years(events: DataFrame, years: int = 5) -> DataFrame:
                            .alias("rolling_5yr_events"))
 
 
+def hazard_seasonality(events: DataFrame) -> DataFrame:
+    """Per pair and calendar start month (1-12): its event count, its share of the pair's events
+    with a valid start month, and whether it is a peak month of the pair (ties all peak).
+
+    The budget model compares forecasts with one set of seasonal normals for the whole year;
+    this table shows in which months each hazard actually strikes each state.  Events without a
+    start month, or with one outside 1-12, are left out.  The per-month counts are a partial
+    aggregation, so the window runs over at most twelve rows per pair.
+    """
+    per_month = (events.where(F.col("start_month").between(1, 12))
+                 .groupBy(*PAIR, "start_month")
+                 .agg(F.count(F.lit(1)).alias("events_in_month")))
+    pair = Window.partitionBy(*PAIR)
+    return per_month.select(
+        *PAIR, F.col("start_month").cast("int").alias("start_month"), "events_in_month",
+        (F.col("events_in_month") / F.sum("events_in_month").over(pair)).alias("month_share"),
+        (F.col("events_in_month") == F.max("events_in_month").over(pair)).alias("is_peak_month"))
+
+
 def rolling_event_rows(events: DataFrame, rows: int = 5, chunk: int = 100_000) -> DataFrame:
     """Per clean row, min(position, ``rows``) within its pair ordered by start year, nulls first.
 

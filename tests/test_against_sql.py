@@ -1,4 +1,5 @@
-"""Each job against the same result stated in DuckDB SQL over the sf0.01 tables."""
+"""Each job against the same result stated in DuckDB SQL, over the sf0.01 tables and over the
+small tables with nulls, repeated rows and repeated keys."""
 
 import datetime as dt
 
@@ -19,5 +20,13 @@ def spark_frame(df) -> pd.DataFrame:
 def test_job_matches_sql(spark, sf001, name):
     actual = spark_frame(getattr(jobs, name)(spark, sf001))
     expected = duckdb_frame(sf001, QUERIES[name])
-    assert list(actual.columns) == [c for c in actual.columns]
+    assert list(actual.columns) == list(expected.columns)
+    assert_same_rows(actual, expected, columns=list(actual.columns))
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_job_matches_sql_on_odd_rows(spark, odd, name):
+    actual = spark_frame(getattr(jobs, name)(spark, odd))
+    expected = duckdb_frame(odd, QUERIES[name])
+    assert list(actual.columns) == list(expected.columns)
     assert_same_rows(actual, expected, columns=list(actual.columns))
