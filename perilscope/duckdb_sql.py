@@ -396,6 +396,73 @@ SELECT state, disaster_type, start_month, events_in_month,
 FROM per_month
 """
 
+# Each state's pairs tied for the top index (a null index ranks below every number).
+TOP_HAZARD_PER_STATE_SQL = f"""
+SELECT state, disaster_type, historical_vulnerability_index, hazard_rank
+FROM (SELECT *, rank() OVER (PARTITION BY state
+                             ORDER BY historical_vulnerability_index DESC NULLS LAST) AS hazard_rank
+      FROM ({VULNERABILITY_SCORES_SQL}) s) r
+WHERE hazard_rank = 1
+"""
+
+# High / Medium / Low Risk by inclusive index thresholds; a null index is Low Risk.
+VULNERABILITY_CLASS_SQL = f"""
+SELECT state, disaster_type, historical_vulnerability_index,
+       CASE WHEN historical_vulnerability_index >= 70 THEN 'High Risk'
+            WHEN historical_vulnerability_index >= 40 THEN 'Medium Risk'
+            ELSE 'Low Risk' END AS risks
+FROM ({VULNERABILITY_SCORES_SQL}) s
+"""
+
+
+def _ranked_baseline_sql(order: str, columns: str, k: int | None = None) -> str:
+    """Baseline rows numbered 1.. in ``order`` (then state, hazard), optionally the first k."""
+    keep = f"QUALIFY position <= {k}" if k is not None else ""
+    return f"""
+SELECT CAST(row_number() OVER (ORDER BY {order}, state, disaster_type) AS INTEGER) AS position,
+       {columns}
+FROM ({VULNERABILITY_BASELINE_SQL}) b
+{keep}
+"""
+
+
+# The ten most and the five least vulnerable pairs with their whole baseline row.
+MOST_VULNERABLE_SQL = _ranked_baseline_sql("historical_vulnerability_index DESC NULLS LAST", "*", 10)
+LEAST_VULNERABLE_SQL = _ranked_baseline_sql("historical_vulnerability_index ASC NULLS LAST", "*", 5)
+
+# Every pair ranked by frequency, by median damage and by median deaths.
+MOST_FREQUENT_HAZARDS_SQL = _ranked_baseline_sql(
+    "avg_events_per_year DESC NULLS LAST", "state, disaster_type, avg_events_per_year")
+HIGHEST_FINANCIAL_EXPOSURE_SQL = _ranked_baseline_sql(
+    "avg_damage DESC NULLS LAST", "state, disaster_type, avg_damage")
+HIGHEST_HUMAN_IMPACT_SQL = _ranked_baseline_sql(
+    "avg_deaths DESC NULLS LAST", "state, disaster_type, avg_deaths, avg_affected")
+
+# The budget report per non-null tier.
+RISK_TIER_SUMMARY_SQL = f"""
+SELECT risk_tier, count(*) AS count, sum(recommended_budget) AS total_recommended_budget,
+       avg(composite_prob) AS avg_composite_prob
+FROM ({BUDGET_RECOMMENDATIONS_SQL}) b WHERE risk_tier IS NOT NULL GROUP BY risk_tier
+"""
+
+# Per state: total recommended budget and mean composite probability.
+STATE_BUDGET_SUMMARY_SQL = f"""
+SELECT state, sum(recommended_budget) AS total_required_budget,
+       avg(composite_prob) AS avg_occurrence_probability
+FROM ({BUDGET_RECOMMENDATIONS_SQL}) b GROUP BY state
+"""
+
+# Budget rows in tier High or Critical.
+HIGH_PRIORITY_RISKS_SQL = f"""
+SELECT * FROM ({BUDGET_RECOMMENDATIONS_SQL}) b WHERE risk_tier IN ('High', 'Critical')
+"""
+
+# Distinct raw hazard spellings among Indian natural records, compared exactly.
+DISTINCT_DISASTER_TYPES_SQL = """
+SELECT DISTINCT disaster_type FROM disaster_events
+WHERE country = 'India' AND disaster_group = 'Natural'
+"""
+
 QUERIES = {
     "clean_events": CLEAN_EVENTS_SQL,
     "budget_clean_events": BUDGET_CLEAN_EVENTS_SQL,
@@ -415,4 +482,16 @@ QUERIES = {
     "rolling_event_years": ROLLING_EVENT_YEARS_SQL,
     "cleaning_profile_comparison": CLEANING_PROFILE_COMPARISON_SQL,
     "hazard_seasonality": HAZARD_SEASONALITY_SQL,
+    "top_hazard_per_state": TOP_HAZARD_PER_STATE_SQL,
+    "view_top_state_hazard": TOP_HAZARD_PER_STATE_SQL,
+    "vulnerability_class": VULNERABILITY_CLASS_SQL,
+    "most_vulnerable": MOST_VULNERABLE_SQL,
+    "least_vulnerable": LEAST_VULNERABLE_SQL,
+    "most_frequent_hazards": MOST_FREQUENT_HAZARDS_SQL,
+    "highest_financial_exposure": HIGHEST_FINANCIAL_EXPOSURE_SQL,
+    "highest_human_impact": HIGHEST_HUMAN_IMPACT_SQL,
+    "risk_tier_summary": RISK_TIER_SUMMARY_SQL,
+    "view_state_budget_summary": STATE_BUDGET_SUMMARY_SQL,
+    "view_high_priority_risks": HIGH_PRIORITY_RISKS_SQL,
+    "distinct_disaster_types": DISTINCT_DISASTER_TYPES_SQL,
 }
