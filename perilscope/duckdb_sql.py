@@ -463,6 +463,20 @@ SELECT DISTINCT disaster_type FROM disaster_events
 WHERE country = 'India' AND disaster_group = 'Natural'
 """
 
+# Every usable forecast of a tracked city with its state's anomalies.
+STATE_ANOMALY_HISTORY_SQL = f"""
+SELECT c.state, f.fetch_id, f.requested_at, f.avg_temp, f.total_rain_24h, f.avg_wind,
+    greatest(least((f.total_rain_24h - c.normal_rain_mm) / c.rain_range_mm, 1.0), 0.0) AS rain_anomaly,
+    greatest(least((f.avg_temp - c.normal_temp_c) / c.temp_range_c, 1.0), 0.0) AS temp_anomaly,
+    greatest(least((f.avg_wind - c.normal_wind_ms) / c.wind_range_ms, 1.0), 0.0) AS wind_anomaly
+FROM ({FORECAST_24H_SQL}) f JOIN state_climate c USING (city)
+"""
+
+# The first five Indian raw records by event number and update time.
+PREVIEW_ROWS_SQL = """
+SELECT * FROM disaster_events WHERE country = 'India' ORDER BY dis_no, last_update LIMIT 5
+"""
+
 QUERIES = {
     "clean_events": CLEAN_EVENTS_SQL,
     "budget_clean_events": BUDGET_CLEAN_EVENTS_SQL,
@@ -494,4 +508,6 @@ QUERIES = {
     "view_state_budget_summary": STATE_BUDGET_SUMMARY_SQL,
     "view_high_priority_risks": HIGH_PRIORITY_RISKS_SQL,
     "distinct_disaster_types": DISTINCT_DISASTER_TYPES_SQL,
+    "state_anomaly_history": STATE_ANOMALY_HISTORY_SQL,
+    "preview_rows": PREVIEW_ROWS_SQL,
 }

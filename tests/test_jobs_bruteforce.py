@@ -294,3 +294,24 @@ def test_overviews_cover_both_sides(spark, sf001, name):
     out = frame(getattr(jobs, name)(spark, sf001))
     assert len(out) > 0
     assert out.state.notna().all()
+
+
+def test_approx_hazard_baseline_within_rank_error(spark, sf001):
+    approx = frame(jobs.approx_hazard_baseline(spark, sf001)).set_index(["state", "disaster_type"])
+    exact = frame(jobs.vulnerability_baseline(spark, sf001)).set_index(["state", "disaster_type"])
+    events = frame(jobs.clean_events(spark, sf001))
+    assert sorted(approx.index) == sorted(exact.index)
+    for c in ("total_events", "avg_affected", "avg_events_per_year"):
+        pd.testing.assert_series_equal(approx[c].sort_index(), exact[c].sort_index(),
+                                       check_dtype=False, rtol=1e-9)
+    assert (approx.avg_damage.fillna(-1) == approx.median_damage.fillna(-1)).all()
+    for (state, hazard), group in events.groupby(["state", "disaster_type"]):
+        n = len(group)
+        lo = min(max(math.floor(n / 2 - 0.01 * n), 1), n)
+        hi = min(max(math.ceil(n / 2 + 1 + 0.01 * n), 1), n)
+        for column, measure in (("avg_damage", "total_damage_usd"), ("avg_deaths", "total_deaths")):
+            values = np.sort(group[measure].dropna().to_numpy(dtype=float))
+            got = approx.loc[(state, hazard), column]
+            if len(values) < n:
+                continue
+            assert values[lo - 1] - 1e-9 <= got <= values[hi - 1] + 1e-9, (state, hazard, column)
