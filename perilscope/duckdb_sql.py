@@ -477,6 +477,21 @@ PREVIEW_ROWS_SQL = """
 SELECT * FROM disaster_events WHERE country = 'India' ORDER BY dis_no, last_update LIMIT 5
 """
 
+# Per pair and start year: impact totals and their sums over the last five calendar years.
+STATE_LOSS_TREND_SQL = f"""
+WITH per_year AS (
+    SELECT state, disaster_type, start_year, count(*) AS events, sum(total_deaths) AS deaths,
+           sum(total_affected) AS affected, sum(total_damage_usd) AS damage_usd
+    FROM ({CLEAN_EVENTS_SQL}) c WHERE start_year IS NOT NULL GROUP BY ALL
+)
+SELECT state, disaster_type, start_year, events, deaths, affected, damage_usd,
+    sum(events) OVER w AS rolling_5yr_events, sum(deaths) OVER w AS rolling_5yr_deaths,
+    sum(affected) OVER w AS rolling_5yr_affected, sum(damage_usd) OVER w AS rolling_5yr_damage_usd
+FROM per_year
+WINDOW w AS (PARTITION BY state, disaster_type ORDER BY start_year
+             RANGE BETWEEN 4 PRECEDING AND CURRENT ROW)
+"""
+
 QUERIES = {
     "clean_events": CLEAN_EVENTS_SQL,
     "budget_clean_events": BUDGET_CLEAN_EVENTS_SQL,
@@ -510,4 +525,5 @@ QUERIES = {
     "distinct_disaster_types": DISTINCT_DISASTER_TYPES_SQL,
     "state_anomaly_history": STATE_ANOMALY_HISTORY_SQL,
     "preview_rows": PREVIEW_ROWS_SQL,
+    "state_loss_trend": STATE_LOSS_TREND_SQL,
 }

@@ -221,6 +221,10 @@ def rolling_event_years(spark: SparkSession, root: str) -> DataFrame:
     return reports.rolling_event_years(clean_events(spark, root))
 
 
+def state_loss_trend(spark: SparkSession, root: str) -> DataFrame:
+    return reports.state_loss_trend(clean_events(spark, root))
+
+
 def hazard_seasonality(spark: SparkSession, root: str) -> DataFrame:
     return reports.hazard_seasonality(clean_events(spark, root))
 

@@ -109,6 +109,26 @@ def rolling_event_years(events: DataFrame, years: int = 5) -> DataFrame:
                            .alias("rolling_5yr_events"))
 
 
+def state_loss_trend(events: DataFrame, years: int = 5) -> DataFrame:
+    """Per pair and active start year: events, total deaths, people affected and damage (in
+    thousands of US$), each beside its sum over the last ``years`` calendar years.
+
+    Measures are the imputed ones of the clean events, so a year's totals include filled values.
+    Events without a start year are left out.  The yearly totals are a partial aggregation; the
+    rolling sums run over one row per pair and year.
+    """
+    totals = {"events": F.count(F.lit(1)), "deaths": F.sum("total_deaths"),
+              "affected": F.sum("total_affected"), "damage_usd": F.sum("total_damage_usd")}
+    per_year = (events.where(F.col("start_year").isNotNull())
+                .groupBy(*PAIR, "start_year")
+                .agg(*[expr.alias(name) for name, expr in totals.items()]))
+    window = Window.partitionBy(*PAIR).orderBy("start_year").rangeBetween(-(years - 1), 0)
+    return per_year.select(
+        *PAIR, F.col("start_year").cast("int").alias("start_year"),
+        *[F.col(name) for name in totals],
+        *[F.sum(name).over(window).alias(f"rolling_{years}yr_{name}") for name in totals])
+
+
 def hazard_seasonality(events: DataFrame) -> DataFrame:
     """Per pair and calendar start month (1-12): its event count, its share of the pair's events
     with a valid start month, and whether it is a peak month of the pair (ties all peak).
