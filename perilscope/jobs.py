@@ -30,7 +30,7 @@ from perilscope.operators.vulnerability import vulnerability_scores as project_s
 from perilscope.schemas import RAW_EVENT_COLUMNS
 from perilscope.session import run_folder
 from perilscope.sources import tables
-from perilscope.sources.catalog import create_view, publish_table, register_tables
+from perilscope.sources.catalog import catalog_name, create_view, publish_table, register_tables
 from perilscope.sources.files import read_ranked_csv, write_ranked_csv
 
 
@@ -414,4 +414,4 @@ def live_budget_stream(spark: SparkSession, root: str, folder: str | None = None
     _await(start_live_budget_stream(spark, tables.table_path(root, "forecast_payloads"), baseline,
                                     tables.state_climate(spark, root),
                                     os.path.join(base, "checkpoint"), table))
-    return spark.table(table)
+    return spark.table(catalog_name(spark, table))

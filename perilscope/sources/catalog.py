@@ -35,6 +35,13 @@ VIEW_SQL = {
 }
 
 
+def catalog_name(spark: SparkSession, name: str) -> str:
+    """``name`` qualified with the current catalog and database, so that it means the catalog
+    table even when a session view of the same name shadows it."""
+    parts = (spark.catalog.currentCatalog(), spark.catalog.currentDatabase(), name)
+    return ".".join(f"`{p}`" for p in parts)
+
+
 def save_table(df: DataFrame, name: str) -> DataFrame:
     """Save as a catalog table, replacing an earlier one, and return the table as read back.
 
@@ -42,15 +49,16 @@ def save_table(df: DataFrame, name: str) -> DataFrame:
     not know, the table is created over a new folder instead of failing.
     """
     spark = df.sparkSession
+    qualified = catalog_name(spark, name)
     try:
-        df.write.mode("overwrite").saveAsTable(name)
+        df.write.mode("overwrite").saveAsTable(qualified)
     except Exception as error:
         if "LOCATION_ALREADY_EXISTS" not in str(error):
             raise
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
         (df.write.mode("overwrite").option("path", run_folder(spark, "tables", name))
-         .saveAsTable(name))
-    return spark.table(name)
+         .saveAsTable(qualified))
+    return spark.table(qualified)
 
 
 def register_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -83,7 +91,7 @@ def publish_table(df: DataFrame, table: str, url: str | None = None,
     """
     spark = df.sparkSession
     if url is None:
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.sql(f"DROP TABLE IF EXISTS {catalog_name(spark, table)}")
         return save_table(df, table)
     props = dict(properties or {})
     df.write.jdbc(url, table, mode="overwrite", properties=props)

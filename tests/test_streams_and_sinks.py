@@ -17,7 +17,7 @@ from perilscope.operators.versions import merge_latest, read_current
 from perilscope.plans.budget import budget_baseline, latest_usable_forecasts, recommendations
 from perilscope.schemas import RAW_EVENT_COLUMNS, RAW_EVENTS
 from perilscope.sources import tables
-from perilscope.sources.catalog import publish_table, register_tables
+from perilscope.sources.catalog import catalog_name, publish_table, register_tables
 from perilscope.sources.files import (read_ranked_csv, read_raw_events_csv, write_csv,
                                       write_ranked_csv)
 from perilscope.streaming.budget import start_live_budget_stream
@@ -206,7 +206,8 @@ def test_publish_over_jdbc_embedded(spark, sf0001):
 
 def test_register_tables_and_views(spark, sf0001):
     out = {r.table_name: r.rows for r in jobs.register_analysis_tables(spark, sf0001).collect()}
-    assert out["historical_baseline"] == spark.table("historical_baseline").count()
+    assert out["historical_baseline"] == spark.table(
+        catalog_name(spark, "historical_baseline")).count()
     assert out["vulnerability_scores"] == out["historical_baseline"] - 1
     view = jobs.view_state_risk_summary(spark, sf0001)
     again = jobs.view_state_risk_summary(spark, sf0001)
