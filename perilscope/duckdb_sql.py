@@ -492,6 +492,26 @@ WINDOW w AS (PARTITION BY state, disaster_type ORDER BY start_year
              RANGE BETWEEN 4 PRECEDING AND CURRENT ROW)
 """
 
+# Per state in either table: historical total beside the current budget need.
+STATE_RISK_OVERVIEW_SQL = f"""
+WITH r AS ({TOTAL_RISK_BY_STATE_SQL}), n AS ({STATE_BUDGET_SUMMARY_SQL})
+SELECT coalesce(r.state, n.state) AS state, r.total_state_risk, n.total_required_budget,
+       n.avg_occurrence_probability
+FROM r FULL OUTER JOIN n ON r.state = n.state
+"""
+
+# Per (state, lower-case hazard) in either table: index and rank beside budget, probability, tier.
+BUDGET_VS_VULNERABILITY_SQL = f"""
+WITH s AS (SELECT state, lower(disaster_type) AS disaster_type, historical_vulnerability_index,
+                  risk_rank FROM ({VULNERABILITY_SCORES_SQL}) x),
+b AS (SELECT state, lower(disaster_type) AS disaster_type, composite_prob, recommended_budget,
+             risk_tier FROM ({BUDGET_RECOMMENDATIONS_SQL}) y)
+SELECT coalesce(s.state, b.state) AS state, coalesce(s.disaster_type, b.disaster_type) AS disaster_type,
+       s.historical_vulnerability_index, s.risk_rank, b.composite_prob, b.recommended_budget,
+       b.risk_tier
+FROM s FULL OUTER JOIN b ON s.state = b.state AND s.disaster_type = b.disaster_type
+"""
+
 QUERIES = {
     "clean_events": CLEAN_EVENTS_SQL,
     "budget_clean_events": BUDGET_CLEAN_EVENTS_SQL,
@@ -526,4 +546,6 @@ QUERIES = {
     "state_anomaly_history": STATE_ANOMALY_HISTORY_SQL,
     "preview_rows": PREVIEW_ROWS_SQL,
     "state_loss_trend": STATE_LOSS_TREND_SQL,
+    "state_risk_overview": STATE_RISK_OVERVIEW_SQL,
+    "budget_vs_vulnerability": BUDGET_VS_VULNERABILITY_SQL,
 }
