@@ -271,6 +271,13 @@ def budget_model_detail(spark: SparkSession, root: str,
                                     tables.state_climate(spark, root), as_of)
 
 
+def budget_weather_sensitivity(spark: SparkSession, root: str,
+                               as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return budget_plan.weather_sensitivity(tables.disaster_events(spark, root),
+                                           tables.forecast_payloads(spark, root),
+                                           tables.state_climate(spark, root), as_of)
+
+
 def budget_recommendations(spark: SparkSession, root: str,
                            as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     return budget_plan.recommendations(spark, tables.disaster_events(spark, root),

@@ -19,6 +19,7 @@ from perilscope.operators.risk import (MODEL_COLUMNS, budget_model, budget_repor
                                        risk_tier_summary)
 from perilscope.operators.weather import state_weather, state_weather_history
 from perilscope.plans.history import budget_history_events
+from perilscope.session import materialize
 from perilscope.sources.catalog import create_view, publish_table
 from perilscope.sources.files import write_ranked_csv
 
@@ -39,6 +40,33 @@ def model_detail(raw: DataFrame, payloads: DataFrame, climate: DataFrame, as_of:
     return budget_model(budget_baseline(raw, settings), w, model).select(*MODEL_COLUMNS)
 
 
+def weather_sensitivity(raw: DataFrame, payloads: DataFrame, climate: DataFrame, as_of: datetime,
+                        model: BudgetModel = BudgetModel(),
+                        weather: WeatherSettings = WeatherSettings(),
+                        settings: MedianSettings = MedianSettings()) -> DataFrame:
+    """Per pair: the recommended budget under the state weather at ``as_of`` beside the budget
+    the history alone gives (every anomaly 0, so weather severity 0), and the share of the
+    budget that the weather term adds (null when the budget is 0 or null).
+
+    The pair table is computed once and written, so both model runs read it instead of
+    re-cleaning the events; everything after it is per pair or per state.
+    """
+    baseline = materialize(budget_baseline(raw, settings), "budget_baseline")
+    current = state_weather(payloads, climate, as_of, weather)
+    calm = current.withColumns({c: F.lit(0.0) for c in
+                                ("rain_anomaly", "temp_anomaly", "wind_anomaly")})
+    with_weather = budget_model(baseline, current, model).select(
+        "state", "disaster_type", "weather_severity", "recommended_budget")
+    without = budget_model(baseline, calm, model).select(
+        "state", "disaster_type", F.col("recommended_budget").alias("budget_without_weather"))
+    return with_weather.join(without, ["state", "disaster_type"]).select(
+        "state", "disaster_type", "weather_severity", "recommended_budget",
+        "budget_without_weather",
+        F.try_divide(F.col("recommended_budget") - F.col("budget_without_weather"),
+                     F.when(F.col("recommended_budget") != 0, F.col("recommended_budget")))
+        .alias("weather_share"))
+
+
 def recommendations(spark: SparkSession, raw: DataFrame, payloads: DataFrame, climate: DataFrame,
                     as_of: datetime = DEFAULT_AS_OF, model: BudgetModel = BudgetModel(),
                     weather: WeatherSettings = WeatherSettings(),

@@ -315,3 +315,21 @@ def test_approx_hazard_baseline_within_rank_error(spark, sf001):
             if len(values) < n:
                 continue
             assert values[lo - 1] - 1e-9 <= got <= values[hi - 1] + 1e-9, (state, hazard, column)
+
+
+def test_budget_weather_sensitivity_against_closed_form(spark, sf001):
+    detail = frame(jobs.budget_model_detail(spark, sf001)).set_index(["state", "disaster_type"])
+    out = frame(jobs.budget_weather_sensitivity(spark, sf001)).set_index(["state", "disaster_type"])
+    assert sorted(out.index) == sorted(detail.index)
+    for key, row in out.iterrows():
+        d = detail.loc[key]
+        assert row.recommended_budget == pytest.approx(d.recommended_budget, rel=1e-9, nan_ok=True)
+        assert row.weather_severity == pytest.approx(d.weather_severity, rel=1e-9, nan_ok=True)
+        # with no weather term: composite = min(p, 0.98), expected damage = 0.95 d, same risk load
+        calm = (min(d.poisson_prob, 0.98) * 0.95 * d.avg_damage * d.avg_events_per_year
+                * d.risk_load_factor)
+        assert row.budget_without_weather == pytest.approx(calm, rel=1e-9, abs=1e-9, nan_ok=True)
+        if d.recommended_budget and not math.isnan(d.recommended_budget):
+            share = (d.recommended_budget - calm) / d.recommended_budget
+            assert row.weather_share == pytest.approx(share, rel=1e-9, abs=1e-12)
+            assert row.weather_share >= -1e-12
