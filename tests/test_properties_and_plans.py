@@ -111,7 +111,8 @@ def test_state_shares_add_up_to_one_hundred(spark, sf001):
 
 
 @pytest.mark.parametrize("name", ["vulnerability_baseline", "budget_recommendations",
-                                  "rolling_event_rows", "profile_summary"])
+                                  "rolling_event_rows", "profile_summary", "state_loss_trend",
+                                  "budget_weather_sensitivity"])
 def test_results_do_not_depend_on_partitioning(spark, sf001, name):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
