@@ -278,6 +278,13 @@ def budget_weather_sensitivity(spark: SparkSession, root: str,
                                            tables.state_climate(spark, root), as_of)
 
 
+def worst_week_budget(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF,
+                      days: int = 7) -> DataFrame:
+    return budget_plan.worst_week(tables.disaster_events(spark, root),
+                                  tables.forecast_payloads(spark, root),
+                                  tables.state_climate(spark, root), as_of, days)
+
+
 def budget_recommendations(spark: SparkSession, root: str,
                            as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     return budget_plan.recommendations(spark, tables.disaster_events(spark, root),

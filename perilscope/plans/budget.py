@@ -4,20 +4,22 @@ occurrence probability, weather severity, annual loss, reserve budget, priority
 from __future__ import annotations
 
 import os
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perilscope.config import (DEFAULT_AS_OF, BudgetModel, MedianSettings, RunSchedule,
                                WeatherSettings)
+from perilscope.functions.timefmt import instant
 from perilscope.operators.forecast import forecast_24h
 from perilscope.operators.reports import state_budget_summary
 from perilscope.operators.risk import (MODEL_COLUMNS, budget_model, budget_report,
                                        budget_report_history, occurrence_probability,
                                        report_order,
                                        risk_tier_summary)
-from perilscope.operators.weather import state_weather, state_weather_history
+from perilscope.operators.weather import (state_anomaly_history, state_weather,
+                                         state_weather_history)
 from perilscope.plans.history import budget_history_events
 from perilscope.session import materialize
 from perilscope.sources.catalog import create_view, publish_table
@@ -67,6 +69,39 @@ def weather_sensitivity(raw: DataFrame, payloads: DataFrame, climate: DataFrame,
         .alias("weather_share"))
 
 
+def worst_week(raw: DataFrame, payloads: DataFrame, climate: DataFrame, as_of: datetime,
+               days: int = 7, model: BudgetModel = BudgetModel(),
+               weather: WeatherSettings = WeatherSettings(),
+               settings: MedianSettings = MedianSettings()) -> DataFrame:
+    """Per pair: the current budget beside a stress budget under the worst weather of the last
+    ``days`` days.
+
+    Each state's stress anomalies are, per measure, the largest of its current state weather
+    (fallback included) and of every usable forecast of its city requested in the ``days`` days
+    up to ``as_of`` and landed by then, so the stress severity is never below the current one.
+    Only the window's payloads of tracked cities are parsed; the maxima are a per-state
+    aggregation and the pair table is computed once and written.
+    """
+    baseline = materialize(budget_baseline(raw, settings), "budget_baseline")
+    current = state_weather(payloads, climate, as_of, weather)
+    cities = climate.select("city").distinct()
+    window = (payloads.where((F.col("landed_at") <= instant(as_of))
+                             & (F.col("requested_at") > instant(as_of - timedelta(days=days))))
+              .join(F.broadcast(cities), "city", "left_semi"))
+    anomalies = ("rain_anomaly", "temp_anomaly", "wind_anomaly")
+    week = (state_anomaly_history(forecast_24h(window, weather), climate)
+            .groupBy("state").agg(*[F.max(a).alias(f"_week_{a}") for a in anomalies]))
+    stressed = (current.join(week, "state", "left")
+                .withColumns({a: F.greatest(F.col(a), F.col(f"_week_{a}")) for a in anomalies})
+                .drop(*[f"_week_{a}" for a in anomalies]))
+    now = budget_model(baseline, current, model).select(
+        "state", "disaster_type", "weather_severity", "recommended_budget")
+    worst = budget_model(baseline, stressed, model).select(
+        "state", "disaster_type", F.col("weather_severity").alias("worst_week_severity"),
+        F.col("recommended_budget").alias("worst_week_budget"))
+    return now.join(worst, ["state", "disaster_type"])
+
+
 def recommendations(spark: SparkSession, raw: DataFrame, payloads: DataFrame, climate: DataFrame,
                     as_of: datetime = DEFAULT_AS_OF, model: BudgetModel = BudgetModel(),
                     weather: WeatherSettings = WeatherSettings(),

@@ -333,3 +333,39 @@ def test_budget_weather_sensitivity_against_closed_form(spark, sf001):
             share = (d.recommended_budget - calm) / d.recommended_budget
             assert row.weather_share == pytest.approx(share, rel=1e-9, abs=1e-12)
             assert row.weather_share >= -1e-12
+
+
+@pytest.mark.parametrize("days", [7, 30])
+def test_worst_week_budget_against_forecast_history(spark, sf001, days):
+    as_of = pd.Timestamp("2026-03-15 06:00")
+    detail = frame(jobs.budget_model_detail(spark, sf001)).set_index(["state", "disaster_type"])
+    out = frame(jobs.worst_week_budget(spark, sf001, days=days)).set_index(
+        ["state", "disaster_type"])
+    assert sorted(out.index) == sorted(detail.index)
+    current = frame(jobs.state_weather(spark, sf001)).set_index("state")
+    history = frame(jobs.state_anomaly_history(spark, sf001))
+    landed = pd.read_parquet(f"{sf001}/forecast_payloads.parquet").groupby("fetch_id").landed_at.min()
+    landed = landed.dt.tz_convert("UTC").dt.tz_localize(None)
+    history["landed_at"] = history.fetch_id.map(landed)
+    requested = pd.to_datetime(history.requested_at)
+    week = history[(requested > as_of - timedelta(days=days)) & (history.landed_at <= as_of)]
+    anomalies = ["rain_anomaly", "temp_anomaly", "wind_anomaly"]
+    worst = current[anomalies].copy()
+    for state, group in week.groupby("state"):
+        for a in anomalies:
+            worst.loc[state, a] = max(worst.loc[state, a], group[a].max())
+    source = {"flood": "rain_anomaly", "extreme temperature": "temp_anomaly",
+              "storm": "wind_anomaly", "cyclone": "wind_anomaly"}
+    for (state, hazard), row in out.iterrows():
+        d = detail.loc[(state, hazard)]
+        assert row.recommended_budget == pytest.approx(d.recommended_budget, rel=1e-9, nan_ok=True)
+        s = worst.loc[state, source[hazard]] if hazard in source else 0.0
+        assert row.worst_week_severity == pytest.approx(s, rel=1e-9, abs=1e-12)
+        assert row.worst_week_severity >= row.weather_severity - 1e-12
+        # closed form of the model at severity s (default weights)
+        budget = (min(d.poisson_prob * (1 + 0.4 * s), 0.98) * d.avg_damage * (0.95 + 0.85 * s)
+                  * d.avg_events_per_year * d.risk_load_factor)
+        assert row.worst_week_budget == pytest.approx(budget, rel=1e-9, abs=1e-9, nan_ok=True)
+    if days == 30:
+        # a month of forecasts holds weather worse than the latest one for some states
+        assert (out.worst_week_severity > out.weather_severity + 1e-12).any()

@@ -30,7 +30,7 @@ BATCH_JOBS = [
     "highest_financial_exposure", "highest_human_impact", "rolling_event_rows",
     "rolling_event_years", "state_risk_overview", "budget_vs_vulnerability",
     "cleaning_profile_comparison", "hazard_seasonality", "state_loss_trend",
-    "budget_weather_sensitivity",
+    "budget_weather_sensitivity", "worst_week_budget",
 ]
 
 # Jobs whose windows run over event rows (or per-event derivations), not over pair tables.
