@@ -50,11 +50,12 @@ def weather_sensitivity(raw: DataFrame, payloads: DataFrame, climate: DataFrame,
     the history alone gives (every anomaly 0, so weather severity 0), and the share of the
     budget that the weather term adds (null when the budget is 0 or null).
 
-    The pair table is computed once and written, so both model runs read it instead of
-    re-cleaning the events; everything after it is per pair or per state.
+    The pair table and the state weather are computed once and written, so both model runs
+    read them instead of re-cleaning the events and re-parsing forecasts; everything after them
+    is per pair or per state.
     """
     baseline = materialize(budget_baseline(raw, settings), "budget_baseline")
-    current = state_weather(payloads, climate, as_of, weather)
+    current = materialize(state_weather(payloads, climate, as_of, weather), "state_weather")
     calm = current.withColumns({c: F.lit(0.0) for c in
                                 ("rain_anomaly", "temp_anomaly", "wind_anomaly")})
     with_weather = budget_model(baseline, current, model).select(
@@ -80,10 +81,10 @@ def worst_week(raw: DataFrame, payloads: DataFrame, climate: DataFrame, as_of: d
     (fallback included) and of every usable forecast of its city requested in the ``days`` days
     up to ``as_of`` and landed by then, so the stress severity is never below the current one.
     Only the window's payloads of tracked cities are parsed; the maxima are a per-state
-    aggregation and the pair table is computed once and written.
+    aggregation, and the pair table and the current state weather are computed once and written.
     """
     baseline = materialize(budget_baseline(raw, settings), "budget_baseline")
-    current = state_weather(payloads, climate, as_of, weather)
+    current = materialize(state_weather(payloads, climate, as_of, weather), "state_weather")
     cities = climate.select("city").distinct()
     window = (payloads.where((F.col("landed_at") <= instant(as_of))
                              & (F.col("requested_at") > instant(as_of - timedelta(days=days))))
