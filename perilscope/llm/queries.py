@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from perilscope.llm.byte_pairs import encode_texts
 from perilscope.llm.byte_passages import remove_repeated_bytes
+from perilscope.llm.sharding import place_documents
 from perilscope.llm.word_passages import remove_repeated_words
 
 
@@ -20,3 +25,20 @@ def word_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes that remain of each document without 50-byte strings that earlier documents have."""
     return remove_repeated_bytes(table(spark, data_dir, "documents"), texts=False)
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's shard out of 16, its place there, and its shard if there were one more."""
+    return place_documents(table(spark, data_dir, "documents"))
+
+
+def vocabulary_path() -> str:
+    """The rank file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and hash of each document's token ids, and the hash of the text they stand for."""
+    encoded = encode_texts(table(spark, data_dir, "documents"), vocabulary_path())
+    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
