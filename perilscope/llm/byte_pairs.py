@@ -26,7 +26,7 @@ CHUNKS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
 SPLIT = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+"
          rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: Characters handled at a time, remembered words and token pairs, and bytes of output in a batch.
-BLOCK_CHARS, REMEMBERED, BATCH_BYTES = 1 << 20, 300_000, 8 << 20
+BLOCK_CHARS, REMEMBERED, BATCH_BYTES = 1 << 20, 500_000, 8 << 20
 
 
 class Encoder:
@@ -41,6 +41,7 @@ class Encoder:
             self.matches.add_word(token.decode("latin-1"), (rank, len(token)))
         self.matches.make_automaton()
         self.words: dict[str, bytes] = {}
+        self.older_words: dict[str, bytes] = {}  # those in use move to the newer ones
         self.pairs: dict[tuple[int, int], bool] = {}
 
     def merged(self, part: bytes) -> list[int]:
@@ -90,11 +91,13 @@ class Encoder:
     def encode_word(self, word: str) -> bytes:
         found = self.words.get(word)
         if found is None:
-            ids = [i for part in self.split.findall(word) for i in self.encode_part(part.encode())]
-            found = np.array(ids, "<u4").tobytes()
+            found = self.older_words.get(word)
+            if found is None:
+                ids = [i for part in self.split.findall(word) for i in self.encode_part(part.encode())]
+                found = np.array(ids, "<u4").tobytes()
             if len(word) < 100:
                 if len(self.words) >= REMEMBERED:
-                    self.words.clear()
+                    self.older_words, self.words = self.words, {}
                 self.words[word] = found
         return found
 
