@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from perilscope.llm.byte_pairs import encode_texts
 from perilscope.llm.byte_passages import remove_repeated_bytes
+from perilscope.llm.decontamination import find_leaks
+from perilscope.llm.near_duplicates import NearDuplicateSettings, near_duplicate_groups
+from perilscope.llm.quality import QualitySettings, learn_quality, score_quality
 from perilscope.llm.sharding import place_documents
 from perilscope.llm.word_passages import remove_repeated_words
 
@@ -42,3 +45,22 @@ def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded = encode_texts(table(spark, data_dir, "documents"), vocabulary_path())
     return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their word pairs, and the one to keep of each."""
+    return near_duplicate_groups(table(spark, data_dir, "documents"), NearDuplicateSettings(words=2))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of benchmark items in documents, also with some words changed."""
+    return find_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document, learnt from four fifths of the labels; the rest is held out."""
+    docs, settings = table(spark, data_dir, "documents"), QualitySettings()
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = learn_quality(docs, table(spark, data_dir, "labels").where(~held_out), settings)
+    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score",
+                                             (F.col("score") >= settings.threshold).cast("int").alias("predicted"))
