@@ -21,7 +21,7 @@ NA_TOKENS = (
 MEASURES = ("total_damage_usd", "total_deaths", "total_affected")
 
 # Export column renamed by the header normalization (money is in thousands of US$).
-HEADER_RENAMES = {"total_damage_kusd": "total_damage_usd"}
+HEADER_RENAMES = {"total_damage_kusd": "total_damage_usd", "total_damage_000_us": "total_damage_usd"}
 
 PAIR = ("state", "disaster_type")
 
@@ -141,8 +141,6 @@ HIGH_PRIORITY_TIERS = ("High", "Critical")
 
 @dataclass(frozen=True)
 class MedianSettings:
-    """Exact distributed quantiles: sketch accuracy and the group size below which the whole
-    value range is searched directly."""
+    """Exact distributed quantiles: the accuracy of the sketch that brackets them."""
 
     accuracy: int = 100_000
-    small_group: int = 200_000

@@ -6,12 +6,13 @@ that write (files, catalog tables, streams) write under the session's checkpoint
 from __future__ import annotations
 
 import os
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perilscope.config import (DEFAULT_AS_OF, DEFAULT_EXCLUDED_PAIRS, PAIR,
+from perilscope.config import (BUDGET_PROFILE, DEFAULT_AS_OF, DEFAULT_EXCLUDED_PAIRS, PAIR,
                                VULNERABILITY_PROFILE, MedianSettings)
 from perilscope.functions.text import null_na_tokens
 from perilscope.operators import audits, forecast, profile, reports
@@ -28,10 +29,11 @@ from perilscope.plans.history import budget_history_events, vulnerability_histor
 from perilscope.operators.vulnerability import vulnerability_baseline as score_baseline
 from perilscope.operators.vulnerability import vulnerability_scores as project_scores
 from perilscope.schemas import RAW_EVENT_COLUMNS
-from perilscope.session import run_folder
+from perilscope.session import kept_folder, materialize, run_folder
 from perilscope.sources import tables
-from perilscope.sources.catalog import catalog_name, create_view, publish_table, register_tables
-from perilscope.sources.files import read_ranked_csv, write_ranked_csv
+from perilscope.sources.catalog import (catalog_name, create_view, publish_table, register_tables,
+                                        save_table)
+from perilscope.sources.files import read_public_export, read_ranked_csv, write_ranked_csv
 
 
 # ---------------------------------------------------------------- inputs
@@ -73,8 +75,9 @@ def state_weather(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_O
 
 
 def state_anomaly_history(spark: SparkSession, root: str) -> DataFrame:
-    return anomaly_history(forecast.forecast_24h(tables.forecast_payloads(spark, root)),
-                           tables.state_climate(spark, root))
+    climate = tables.state_climate(spark, root)
+    tracked = tables.forecast_payloads(spark, root).join(F.broadcast(climate.select("city").distinct()), "city", "left_semi")
+    return anomaly_history(forecast.forecast_24h(tracked), climate)
 
 
 def state_weather_history(spark: SparkSession, root: str) -> DataFrame:
@@ -143,15 +146,20 @@ def event_duplicate_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_event_versions(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
-    """Merge the export into a current-events table (new folder unless ``table`` is given) and
-    read the table back."""
-    path = table or run_folder(spark, "current_events")
-    merge_latest(spark, tables.disaster_events(spark, root), path)
+    """Merge the export into a current-events table (by default the data folder's own) and read the
+    table back."""
+    path = table or kept_folder(spark, "current_events", root)
+    merge_latest(tables.disaster_events(spark, root), path, uuid.uuid4().hex)
     return read_current(spark, path, RAW_EVENT_COLUMNS)
 
 
 # ---------------------------------------------------------------- vulnerability
 
+def _selected(spark: SparkSession, root: str, profile=VULNERABILITY_PROFILE) -> DataFrame:
+    """The clean events before imputation, for reports that use no measure."""
+    return select_events(tables.disaster_events(spark, root), profile)
+
+
 def clean_events(spark: SparkSession, root: str) -> DataFrame:
     return vulnerability_history(tables.disaster_events(spark, root)).events
 
@@ -214,11 +222,11 @@ def highest_human_impact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rolling_event_rows(spark: SparkSession, root: str) -> DataFrame:
-    return reports.rolling_event_rows(clean_events(spark, root))
+    return reports.rolling_event_rows(_selected(spark, root))
 
 
 def rolling_event_years(spark: SparkSession, root: str) -> DataFrame:
-    return reports.rolling_event_years(clean_events(spark, root))
+    return reports.rolling_event_years(_selected(spark, root))
 
 
 def state_loss_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -226,7 +234,7 @@ def state_loss_trend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hazard_seasonality(spark: SparkSession, root: str) -> DataFrame:
-    return reports.hazard_seasonality(clean_events(spark, root))
+    return reports.hazard_seasonality(_selected(spark, root))
 
 
 def register_analysis_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -240,7 +248,7 @@ def register_analysis_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _scores_view_input(spark: SparkSession, root: str) -> None:
-    vulnerability_scores(spark, root).createOrReplaceTempView("vulnerability_scores")
+    save_table(vulnerability_scores(spark, root), "vulnerability_scores")
 
 
 def view_state_risk_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -293,9 +301,10 @@ def budget_recommendations(spark: SparkSession, root: str,
 
 
 def budget_report_file(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
-    """Write the ranked report as one CSV file and read it back."""
+    """Write the ranked report as one CSV file, replacing the data folder's last one unless ``path``
+    is given, and read it back."""
     report = budget_recommendations(spark, root)
-    out = path or run_folder(spark, "budget_report")
+    out = path or kept_folder(spark, "budget_report", root)
     write_ranked_csv(report, out, report_order())
     return read_ranked_csv(spark, out, report.schema)
 
@@ -340,21 +349,27 @@ def budget_vs_vulnerability(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cleaning_profile_comparison(spark: SparkSession, root: str) -> DataFrame:
-    return reports.cleaning_profile_comparison(clean_events(spark, root),
-                                               budget_clean_events(spark, root))
+    return reports.cleaning_profile_comparison(_selected(spark, root),
+                                               _selected(spark, root, BUDGET_PROFILE))
 
 
 # ---------------------------------------------------------------- batch entry points
 
-def run_vulnerability(spark: SparkSession, root: str, out_dir: str,
+def _events(spark: SparkSession, root: str | None, export: str | None) -> DataFrame:
+    return read_public_export(spark, export) if export else tables.disaster_events(spark, root)
+
+
+def run_vulnerability(spark: SparkSession, root: str | None, out_dir: str,
                       excluded=DEFAULT_EXCLUDED_PAIRS,
-                      settings: MedianSettings = MedianSettings()) -> dict[str, str]:
+                      settings: MedianSettings = MedianSettings(), export: str | None = None) -> dict[str, str]:
     """Write disaster_events_clean, historical_baseline (index descending) and
-    vulnerability_scores as headered CSV under ``out_dir``, replacing earlier outputs."""
+    vulnerability_scores as headered CSV under ``out_dir``, replacing earlier outputs.
+
+    With ``export``, a CSV file under the public export's headings, only that file is read."""
     from perilscope.sources.files import write_csv, write_sorted_csv
 
-    history = vulnerability_history(tables.disaster_events(spark, root), settings)
-    baseline = score_baseline(history.baseline())
+    history = vulnerability_history(_events(spark, root, export), settings)
+    baseline = materialize(score_baseline(history.baseline()), "baseline")
     scores = project_scores(baseline, excluded)
     paths = {name: os.path.join(out_dir, name) for name in
              ("disaster_events_clean", "historical_baseline", "vulnerability_scores")}
@@ -367,8 +382,10 @@ def run_vulnerability(spark: SparkSession, root: str, out_dir: str,
 
 
 def run_budget(spark: SparkSession, root: str, out_dir: str, as_of: datetime = DEFAULT_AS_OF,
-               url: str | None = None, properties: dict | None = None) -> dict[str, DataFrame]:
-    return budget_plan.run_budget(spark, tables.disaster_events(spark, root),
+               url: str | None = None, properties: dict | None = None,
+               export: str | None = None) -> dict[str, DataFrame]:
+    """Write and publish the budget; with ``export`` the events come from that CSV file."""
+    return budget_plan.run_budget(spark, _events(spark, root, export),
                                   tables.forecast_payloads(spark, root),
                                   tables.state_climate(spark, root), out_dir, as_of,
                                   jdbc_url=url, jdbc_properties=properties)

@@ -12,7 +12,7 @@ from perilscope.config import (BUDGET_PROFILE, MEASURES, PAIR, TRACKED_STATES,
                                VULNERABILITY_PROFILE, MedianSettings)
 from perilscope.functions.states import first_state, matched_states, sole_state
 from perilscope.functions.text import is_na_token, is_numeral, normalize_label
-from perilscope.operators.clean import median_imputation, normalize_column_names
+from perilscope.operators.clean import median_imputation
 
 
 def natural_records(raw: DataFrame, country: str = "India", group: str = "Natural") -> DataFrame:
@@ -113,8 +113,3 @@ def event_duplicate_audit(raw: DataFrame) -> DataFrame:
             .select("dis_no", "rows", "versions",
                     (F.col("rows") - F.col("versions")).alias("copies"),
                     "first_update", "last_update"))
-
-
-def export_columns(raw: DataFrame) -> DataFrame:
-    """The raw export with normalized headers but the export's own column names kept."""
-    return normalize_column_names(raw, {})

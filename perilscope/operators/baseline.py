@@ -19,10 +19,10 @@ def yearly_counts(events: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
         F.count("total_affected").alias("affected_n"))
 
 
-def events_per_year(events: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
-    """Event count per pair and start year; rows without a start year are left out."""
-    return (events.where(F.col("start_year").isNotNull())
-            .groupBy(*keys, "start_year").agg(F.count(F.lit(1)).alias("events_in_year")))
+def observed_span(events: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
+    """Per pair its event count and first and last start year."""
+    return events.groupBy(*keys).agg(F.count(F.lit(1)).alias("total_events"), F.min("start_year").alias("first_year"),
+                                     F.max("start_year").alias("last_year"))
 
 
 def hazard_baseline(events: DataFrame, keys: Sequence[str] = PAIR, medians: DataFrame | None = None,

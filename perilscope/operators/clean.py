@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from perilscope.config import HEADER_RENAMES, PAIR, CleaningProfile, MedianSettings
 from perilscope.functions.states import first_state, sole_state
 from perilscope.functions.text import normalize_label, null_na_tokens, parse_number
-from perilscope.operators.quantiles import exact_medians, group_size_bounds
+from perilscope.operators.quantiles import exact_medians
 from perilscope.session import materialize
 
 
@@ -101,14 +101,11 @@ def median_imputation(events: DataFrame, measures: Sequence[str], keys: Sequence
     """
     keys = list(keys)
     narrow = materialize(events.select(*keys, *measures), "measures")
-    total = narrow.count()
-    # the whole table bounds every group; count per group only when that bound is too loose
-    largest = total if total <= settings.small_group else group_size_bounds(narrow, keys)[0]
-    group = materialize(exact_medians(narrow, keys, measures, settings, largest), "group_medians")
+    group = materialize(exact_medians(narrow, keys, measures, settings), "group_medians")
     gm = group.select(*keys, *[F.col(c).alias(f"_gm_{c}") for c in measures])
     filled = (narrow.join(F.broadcast(gm), keys, "left")
               .select(*keys, *[F.coalesce(F.col(c), F.col(f"_gm_{c}")).alias(c) for c in measures]))
-    national = materialize(exact_medians(filled, [], measures, settings, total), "national_medians")
+    national = materialize(exact_medians(filled, [], measures, settings), "national_medians")
     return group, national
 
 

@@ -14,16 +14,23 @@ from pyspark.sql import functions as F
 
 from perilscope.config import WeatherSettings
 from perilscope.functions.timefmt import utc_date
-from perilscope.schemas import FORECAST_BODY, MEASURE_DECIMAL
+from perilscope.schemas import FORECAST_BODY, FORECAST_SLOT, MEASURE_DECIMAL
 
 SUMMARY_COLUMNS = ("fetch_id", "city", "requested_at", "slots_used", "avg_temp",
                    "total_rain_24h", "avg_wind")
 QUARANTINE_COLUMNS = ("fetch_id", "city", "requested_at", "http_status", "reason")
 
 
-def parsed_slots(payload: Column) -> Column:
-    """The ``list`` array of a body; null for truncated, non-object or list-less bodies."""
-    return F.from_json(payload, FORECAST_BODY)["list"]
+def slot_texts(payload: Column) -> Column:
+    """The ``list`` array of a body as JSON texts; null unless the body is one whole JSON object
+    with such an array."""
+    bodies = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), FORECAST_BODY)
+    return F.when(F.size(bodies) == 1, bodies[0]["list"])
+
+
+def parsed_slot(text: Column) -> Column:
+    """One slot; a measure that isn't a number is null."""
+    return F.from_json(text, FORECAST_SLOT, {"allowNonNumericNumbers": "false"})
 
 
 def _zero() -> Column:
@@ -31,7 +38,7 @@ def _zero() -> Column:
 
 
 def _decimal_sum(slots: Column, value) -> Column:
-    return F.aggregate(slots, _zero(), lambda acc, s: (acc + value(s)).cast(MEASURE_DECIMAL))
+    return F.aggregate(slots, _zero(), lambda acc, s: (acc + value(s).cast(MEASURE_DECIMAL)).cast(MEASURE_DECIMAL))
 
 
 def _round2(col: Column) -> Column:
@@ -44,8 +51,7 @@ def summarize_request(df: DataFrame, settings: WeatherSettings = WeatherSettings
     Adds ``usable``, ``reason`` (null when usable), ``slots_used``, ``avg_temp``,
     ``total_rain_24h`` and ``avg_wind`` and drops the payload.
     """
-    slots = F.col("_slots")
-    head = F.slice(slots, 1, settings.horizon_slots)
+    slots, head = F.col("_slots"), F.col("_head")
     n = F.size(slots)
     complete = F.forall(head, lambda s: s["main"]["temp"].isNotNull()
                         & s["wind"]["speed"].isNotNull())
@@ -61,7 +67,8 @@ def summarize_request(df: DataFrame, settings: WeatherSettings = WeatherSettings
     wind_sum = _decimal_sum(head, lambda s: s["wind"]["speed"])
     rain_sum = _decimal_sum(head, lambda s: F.coalesce(s["rain"]["3h"], _zero()))
     keep = [c for c in df.columns if c != "payload"]
-    parsed = df.select(*keep, F.when(status == 200, parsed_slots(F.col("payload"))).alias("_slots"))
+    parsed = df.select(*keep, F.when(status == 200, slot_texts(F.col("payload"))).alias("_slots"))
+    parsed = parsed.withColumn("_head", F.transform(F.slice(slots, 1, settings.horizon_slots), parsed_slot))
     return parsed.select(
         *keep,
         ok.alias("usable"),
@@ -103,20 +110,16 @@ def forecast_quarantine(payloads: DataFrame,
 
 def forecast_slots(payloads: DataFrame) -> DataFrame:
     """One row per (fetch_id, slot) of every parsable status-200 body; rain defaults to 0."""
-    ok = payloads.where(F.col("http_status") == 200)
-    exploded = (ok.select("fetch_id", "city", "requested_at",
-                          parsed_slots(F.col("payload")).alias("_slots"))
-                .where(F.col("_slots").isNotNull())
-                .dropDuplicates(["fetch_id"])
-                .select("fetch_id", "city", "requested_at",
-                        F.posexplode("_slots").alias("slot", "_s")))
     s = F.col("_s")
-    return exploded.select(
+    slots = (payloads.where(F.col("http_status") == 200)
+             .select("fetch_id", "city", "requested_at", F.posexplode(slot_texts(F.col("payload"))).alias("slot", "_text"))
+             .withColumn("_s", parsed_slot(F.col("_text"))))
+    return slots.select(
         "fetch_id", F.col("slot").cast("int").alias("slot"), "city", "requested_at",
         F.timestamp_seconds(s["dt"]).alias("slot_time"),
-        s["main"]["temp"].cast("double").alias("temp"),
-        F.coalesce(s["rain"]["3h"].cast("double"), F.lit(0.0)).alias("rain_3h"),
-        s["wind"]["speed"].cast("double").alias("wind_speed"))
+        s["main"]["temp"].alias("temp"),
+        F.coalesce(s["rain"]["3h"], F.lit(0.0)).alias("rain_3h"),
+        s["wind"]["speed"].alias("wind_speed")).dropDuplicates(["fetch_id", "slot"])
 
 
 def fetch_health(spark: SparkSession, payloads: DataFrame,

@@ -127,7 +127,7 @@ def profile_summary(df: DataFrame, settings: MedianSettings = MedianSettings())
             F.sum("_c").cast("long").alias("count"),
             F.count(F.lit(1)).cast("long").alias("unique"),
             F.max("_c").alias("freq"))
-        top = (counts.join(per_col.select("column", "freq"), "column")
+        top = (counts.join(F.broadcast(per_col.select("column", "freq")), "column")
                .where(F.col("_c") == F.col("freq"))
                .groupBy("column").agg(F.min("_value").alias("top")))
         all_text = _column_names(df.sparkSession, names)

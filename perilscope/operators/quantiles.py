@@ -1,14 +1,12 @@
 """Exact quantiles and medians without gathering a large group into one task.
 
 Spark's exact ``percentile``/``median`` keeps every distinct value of a group in one aggregation
-buffer, so one hot group (or a whole-column median) lands in a single task.  The group sizes are
-checked first (one small aggregation): when every group is at most ``small_group`` values the
-built-in exact aggregate is used, since such a buffer is bounded.  Beyond that the work is split
-in two distributed passes:
+buffer, so one hot group (or a whole-column median) lands in a single task.  Here the work is
+split in two distributed passes:
 
 1. A partial-aggregated sketch (``percentile_approx``) per group brackets each wanted rank with a
-   value range [lo, hi] that, by the sketch's rank-error bound, contains it.  Groups small enough
-   to search directly use their full [min, max] range instead.
+   value range [lo, hi] that, by the sketch's rank-error bound, contains it.  Groups with no more
+   values than the sketch's accuracy use their full [min, max] range.
 2. One aggregation counts, per group, the values below ``lo`` and each distinct value inside the
    bracket.  Only the bracket's distinct values (a small, bounded share of the group) are ranked
    with a window to pick the order statistics, which are then interpolated linearly.
@@ -29,40 +27,16 @@ from perilscope.config import MedianSettings
 
 def exact_quantiles(values: DataFrame, group_cols: Sequence[str], value_col: str,
                     probs: Sequence[float] = (0.5,),
-                    settings: MedianSettings = MedianSettings(),
-                    max_group_size: int | None = None) -> DataFrame:
+                    settings: MedianSettings = MedianSettings()) -> DataFrame:
     """Exact quantiles of ``value_col`` per group, linear interpolation at p * (n - 1).
 
     Returns ``group_cols + [_i, _p, _n, quantile]`` with one row per group that has at least one
     non-null value and per requested probability (``_i`` is its position in ``probs``).  The
-    median (p = 0.5) is the mean of the two middle values.  ``max_group_size``, when the caller
-    already knows an upper bound on the group sizes, saves the size check.
+    median (p = 0.5) is the mean of the two middle values.
     """
     g = list(group_cols)
     v = F.col(value_col)
     data = values.select(*g, v.cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    largest = max_group_size
-    if largest is None:
-        largest = data.groupBy(*g).count().agg(F.max("count")).first()[0]
-    if largest is None or largest <= settings.small_group:
-        return _bounded_quantiles(data, g, probs)
-    return _bracketed_quantiles(data, g, probs, settings)
-
-
-def _bounded_quantiles(data: DataFrame, g: list[str], probs: Sequence[float]) -> DataFrame:
-    """Built-in exact percentile for groups of bounded size."""
-    wanted = F.array(*[F.lit(float(p)) for p in probs])
-    per_group = data.groupBy(*g).agg(
-        F.count("_v").alias("_n"), F.percentile("_v", [float(p) for p in probs]).alias("_q"))
-    return (per_group.select(*g, "_n", F.posexplode("_q").alias("_i", "quantile"))
-            .select(*g, "_i", F.element_at(wanted, F.col("_i") + 1).alias("_p"), "_n",
-                    "quantile"))
-
-
-def _bracketed_quantiles(data: DataFrame, g: list[str], probs: Sequence[float],
-                         settings: MedianSettings) -> DataFrame:
-    """Sketch-bracketed exact selection for large groups (see the module notes)."""
-
     margin = 3.0 / settings.accuracy
     brackets: list[float] = []
     for p in probs:
@@ -72,7 +46,7 @@ def _bracketed_quantiles(data: DataFrame, g: list[str], probs: Sequence[float],
         F.count("_v").alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"),
         F.percentile_approx("_v", brackets, settings.accuracy).alias("_approx"))
 
-    small = F.col("_n") <= F.lit(settings.small_group)
+    small = F.col("_n") <= F.lit(settings.accuracy)
     pos = F.col("_p") * (F.col("_n") - 1)
     targets = (stats
                .select(*g, "_n", "_min", "_max", "_approx",
@@ -119,8 +93,7 @@ def _bracketed_quantiles(data: DataFrame, g: list[str], probs: Sequence[float],
 
 
 def exact_medians(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
-                  settings: MedianSettings = MedianSettings(),
-                  max_group_size: int | None = None) -> DataFrame:
+                  settings: MedianSettings = MedianSettings()) -> DataFrame:
     """Exact median of each of ``columns`` per ``keys`` group, one wide row per group.
 
     Groups whose values are all null for a column get null; groups with no rows are absent.
@@ -129,14 +102,8 @@ def exact_medians(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
     keys = list(keys)
     measures = [F.col(c).cast("double").alias(c) for c in columns]
     long = df.select(*keys, *measures).unpivot(keys, list(columns), "_measure", "_value")
-    q = exact_quantiles(long, keys + ["_measure"], "_value", (0.5,), settings, max_group_size)
+    q = exact_quantiles(long, keys + ["_measure"], "_value", (0.5,), settings)
     aggs = [F.max(F.when(F.col("_measure") == c, F.col("quantile"))).alias(c) for c in columns]
     if keys:
         return q.groupBy(*keys).agg(*aggs)
     return q.agg(*aggs)
-
-
-def group_size_bounds(df: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
-    """(largest group, total rows) of ``df`` grouped by ``keys``, in one small aggregation."""
-    row = df.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
-    return int(row[0] or 0), int(row[1] or 0)

@@ -154,8 +154,8 @@ def rolling_event_rows(events: DataFrame, rows: int = 5, chunk: int = 100_000) -
     Rows tied on year are interchangeable, so the output is generated from counts: each
     (pair, year) with c rows and p earlier rows yields values p+1 .. p+c capped at ``rows``.
     The few values below the cap come from a short sequence; the capped remainder is emitted in
-    chunks of at most ``chunk`` identical rows spread over partitions, so no task produces a
-    whole hot group.
+    chunks of at most ``chunk`` identical rows dealt evenly over as many partitions as the events
+    have, so no task produces a whole hot group.
     """
     per_year = events.groupBy(*PAIR, "start_year").agg(F.count(F.lit(1)).alias("_c"))
     earlier = Window.partitionBy(*PAIR).orderBy(F.col("start_year").asc_nulls_first()).rowsBetween(
@@ -177,7 +177,8 @@ def rolling_event_rows(events: DataFrame, rows: int = 5, chunk: int = 100_000) -
                       .alias("_k"))
               .withColumn("_n", F.least(F.lit(chunk).cast("long"),
                                         F.col("_capped") - F.col("_k") * chunk)))
-    spread = chunks.repartition(F.col("_k"), *PAIR)
+    # a fixed number: adaptive execution would merge the few chunk rows into one partition
+    spread = chunks.repartition(events.rdd.getNumPartitions())
     capped_rows = spread.select(*PAIR, "start_year",
                                 F.explode(F.array_repeat(F.lit(cap), F.col("_n").cast("int")))
                                 .alias("rolling_5yr_events"))

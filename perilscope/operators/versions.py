@@ -1,21 +1,21 @@
 """Current version of every disaster record: newest ``last_update`` per event number wins.
 
-The merge is order-free and idempotent — the winner per key is the maximum of a struct that
-leads with ``last_update`` and carries the whole row — so late rows, re-delivered copies and
-re-running a merge over already merged rows change nothing.  The current-events table is
-Parquet partitioned into hash buckets of the key; a merge reads and rewrites only the buckets
-its updates touch (dynamic partition overwrite), so a small batch never rewrites the table.
+The winner per key is the maximum of a struct that leads with ``last_update`` and carries the whole
+row, so late rows, re-delivered copies and merging the same rows again change nothing.  A merge
+writes its updates beside what the table already holds and rewrites nothing: the old rows stay
+readable throughout, and a merge that was stopped half-way is repeated under its own name.  Readers
+take the newest version over all merges.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BUCKET = "_bucket"
+MERGE = "_merge"
 
 
 def latest_per_key(df: DataFrame, key: str, version: str) -> DataFrame:
@@ -25,31 +25,23 @@ def latest_per_key(df: DataFrame, key: str, version: str) -> DataFrame:
             .select(key, "_row.*").select(*df.columns))
 
 
-def _bucketed(df: DataFrame, key: str, buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
+def read_current(spark: SparkSession, path: str, columns: Sequence[str] | None = None,
+                 key: str = "dis_no", version: str = "last_update") -> DataFrame:
+    """The current row of every key in the table at ``path``."""
+    current = latest_per_key(spark.read.parquet(path).drop(MERGE), key, version)
+    return current.select(*columns) if columns else current
 
 
-def read_current(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
-    df = spark.read.parquet(path).drop(BUCKET)
-    return df.select(*columns) if columns else df
+def merge_latest(updates: DataFrame, path: str, name: str, key: str = "dis_no",
+                 version: str = "last_update") -> None:
+    """Upsert ``updates`` into the table at ``path``: new keys are inserted, a key is replaced only
+    by a row with a newer version.  Repeating a merge under the same ``name`` replaces only itself.
+    """
+    latest_per_key(updates, key, version).write.mode("overwrite").parquet(
+        os.path.join(path, f"{MERGE}={name}"))
 
 
-def merge_latest(spark: SparkSession, updates: DataFrame, path: str, key: str = "dis_no",
-                 version: str = "last_update", buckets: int = 64) -> None:
-    """Upsert ``updates`` into the bucketed table at ``path``: new keys are inserted, a key is
-    replaced only by a row with a newer version, and an existing table keeps its other buckets.
-    """
-    incoming = _bucketed(latest_per_key(updates, key, version), key, buckets)
-    try:
-        existing = spark.read.parquet(path)
-    except AnalysisException:
-        existing = None
-    if existing is not None:
-        touched = incoming.select(BUCKET).distinct()
-        current = existing.join(F.broadcast(touched), BUCKET, "left_semi").select(
-            *incoming.columns)
-        incoming = _bucketed(latest_per_key(current.drop(BUCKET).unionByName(
-            incoming.drop(BUCKET)), key, version), key, buckets)
-    (incoming.repartition(BUCKET).write
-     .mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
+def compact(spark: SparkSession, path: str, new_path: str, key: str = "dis_no",
+            version: str = "last_update") -> None:
+    """Write the current rows as a new table of one merge; the old one is left as it is."""
+    merge_latest(spark.read.parquet(path).drop(MERGE), new_path, "compacted", key, version)

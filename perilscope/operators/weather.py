@@ -37,10 +37,10 @@ def weather_anomaly(df: DataFrame) -> DataFrame:
 
 def _chosen_summaries(payloads: DataFrame, chosen: DataFrame,
                       settings: WeatherSettings) -> DataFrame:
-    """Parse only the chosen requests' bodies.  ``chosen`` holds one fetch_id per state and run,
-    so it is bounded by states times runs and is broadcast to filter the payload scan."""
-    ids = chosen.select("fetch_id").where(F.col("fetch_id").isNotNull()).distinct()
-    picked = payloads.join(F.broadcast(ids), "fetch_id", "left_semi")
+    """Parse only the chosen requests' bodies.  ``chosen`` holds one fetch_id per state and run, so
+    the ids, bounded by states times runs, become a filter of the payload scan."""
+    ids = [r.fetch_id for r in chosen.select("fetch_id").where(F.col("fetch_id").isNotNull()).distinct().collect()]
+    picked = payloads.where(F.col("fetch_id").isin(ids))
     return (summarize_request(picked, settings)
             .groupBy("fetch_id")
             .agg(F.any_value(F.struct("usable", "avg_temp", "total_rain_24h", "avg_wind"))

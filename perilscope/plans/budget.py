@@ -9,11 +9,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perilscope.config import (DEFAULT_AS_OF, BudgetModel, MedianSettings, RunSchedule,
+from perilscope.config import (BUDGET_PROFILE, DEFAULT_AS_OF, BudgetModel, MedianSettings, RunSchedule,
                                WeatherSettings)
 from perilscope.functions.timefmt import instant
+from perilscope.operators.baseline import observed_span
+from perilscope.operators.clean import select_events
 from perilscope.operators.forecast import forecast_24h
-from perilscope.operators.reports import state_budget_summary
+from perilscope.operators.reports import high_priority_risks, state_budget_summary
 from perilscope.operators.risk import (MODEL_COLUMNS, budget_model, budget_report,
                                        budget_report_history, occurrence_probability,
                                        report_order,
@@ -31,8 +33,9 @@ def budget_baseline(raw: DataFrame, settings: MedianSettings = MedianSettings())
     return budget_history_events(raw, settings).baseline()
 
 
-def hazard_probability(raw: DataFrame, settings: MedianSettings = MedianSettings()) -> DataFrame:
-    return occurrence_probability(budget_baseline(raw, settings))
+def hazard_probability(raw: DataFrame) -> DataFrame:
+    """Counts and years alone decide the probability, so no measure is imputed."""
+    return occurrence_probability(observed_span(select_events(raw, BUDGET_PROFILE)))
 
 
 def model_detail(raw: DataFrame, payloads: DataFrame, climate: DataFrame, as_of: datetime,
@@ -129,7 +132,7 @@ def run_budget(spark: SparkSession, raw: DataFrame, payloads: DataFrame, climate
                model: BudgetModel = BudgetModel()) -> dict[str, DataFrame]:
     """One batch run: the ranked CSV report, the published table, the tier summary, the fallback
     flags and the two budget views.  The same inputs and ``as_of`` give the same outputs."""
-    report = recommendations(spark, raw, payloads, climate, as_of, model)
+    report = materialize(recommendations(spark, raw, payloads, climate, as_of, model), "budget_report")
     write_ranked_csv(report, os.path.join(out_dir, "budget_recommendations"), report_order())
     published = publish_table(report, table, jdbc_url, jdbc_properties)
     weather = state_weather(payloads, climate, as_of)
@@ -144,6 +147,7 @@ def run_budget(spark: SparkSession, raw: DataFrame, payloads: DataFrame, climate
         out["high_priority_risks"] = create_view(spark, "high_priority_risks")
     else:
         out["state_budget_summary"] = state_budget_summary(published)
+        out["high_priority_risks"] = high_priority_risks(published)
     return out
 
 

@@ -6,12 +6,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from perilscope.config import (BUDGET_PROFILE, DEFAULT_EXCLUDED_PAIRS, PAIR,
-                               VULNERABILITY_PROFILE, CleaningProfile, MedianSettings,
-                               VulnerabilityWeights)
+from perilscope.config import (BUDGET_PROFILE, PAIR, VULNERABILITY_PROFILE, CleaningProfile,
+                               MedianSettings)
 from perilscope.operators.baseline import hazard_baseline
 from perilscope.operators.clean import impute_medians, pair_medians, select_events
-from perilscope.operators.vulnerability import vulnerability_baseline, vulnerability_scores
 
 
 @dataclass
@@ -43,16 +41,3 @@ def vulnerability_history(raw: DataFrame, settings: MedianSettings = MedianSetti
 
 def budget_history_events(raw: DataFrame, settings: MedianSettings = MedianSettings()) -> CleanHistory:
     return clean_history(raw, BUDGET_PROFILE, settings)
-
-
-def historical_baseline(raw: DataFrame, weights: VulnerabilityWeights = VulnerabilityWeights(),
-                        settings: MedianSettings = MedianSettings()) -> DataFrame:
-    """The historical_baseline table (vulnerability profile)."""
-    return vulnerability_baseline(vulnerability_history(raw, settings).baseline(), weights)
-
-
-def published_scores(raw: DataFrame, excluded=DEFAULT_EXCLUDED_PAIRS,
-                     weights: VulnerabilityWeights = VulnerabilityWeights(),
-                     settings: MedianSettings = MedianSettings()) -> DataFrame:
-    """The vulnerability_scores table: baseline projected, chosen pairs removed after ranking."""
-    return vulnerability_scores(historical_baseline(raw, weights, settings), excluded)

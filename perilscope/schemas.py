@@ -42,19 +42,19 @@ STATE_CLIMATE = T.StructType([
     T.StructField("wind_range_ms", D, True),
 ])
 
-# Forecast measures are parsed as exact decimals so that sums and means are exact before
-# rounding.
+# Forecast measures are parsed as doubles, which the parser refuses to read from text, and summed as
+# decimals, so that sums and means are exact before rounding.
 MEASURE_DECIMAL = T.DecimalType(30, 10)
 
 FORECAST_SLOT = T.StructType([
     T.StructField("dt", T.LongType(), True),
-    T.StructField("main", T.StructType([T.StructField("temp", MEASURE_DECIMAL, True)]), True),
-    T.StructField("wind", T.StructType([T.StructField("speed", MEASURE_DECIMAL, True)]), True),
-    T.StructField("rain", T.StructType([T.StructField("3h", MEASURE_DECIMAL, True)]), True),
+    T.StructField("main", T.StructType([T.StructField("temp", D, True)]), True),
+    T.StructField("wind", T.StructType([T.StructField("speed", D, True)]), True),
+    T.StructField("rain", T.StructType([T.StructField("3h", D, True)]), True),
 ])
 
-# Only the fields the jobs read; everything else in the body is ignored by the parser.
-FORECAST_BODY = T.StructType([T.StructField("list", T.ArrayType(FORECAST_SLOT, True), True)])
+# Slots stay text until they are needed: one that is no object spoils only itself.
+FORECAST_BODY = T.ArrayType(T.StructType([T.StructField("list", T.ArrayType(S, True), True)]))
 
 TABLE_SCHEMAS = {
     "disaster_events": RAW_EVENTS,

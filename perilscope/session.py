@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -46,6 +47,11 @@ def run_folder(spark: SparkSession, *parts: str) -> str:
     return os.path.join(checkpoint_root(spark), "perilscope", *parts, uuid.uuid4().hex)
 
 
+def kept_folder(spark: SparkSession, name: str, source: str) -> str:
+    """The folder under the checkpoint folder that every run over ``source`` uses for ``name``."""
+    return os.path.join(checkpoint_root(spark), "perilscope", name, hashlib.sha1(source.encode()).hexdigest()[:12])
+
+
 def materialize(df, label: str = "stage"):
     """Compute an intermediate table once, write it as Parquet under the checkpoint folder and
     read it back, so later plans that use it several times neither recompute it nor carry its

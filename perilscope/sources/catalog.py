@@ -73,13 +73,11 @@ def register_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Dat
 
 
 def create_view(spark: SparkSession, name: str, sql: str | None = None) -> DataFrame:
-    """Create or replace a catalog view (a session view when its inputs are session views)."""
+    """Create or replace a catalog view over catalog tables."""
     body = sql if sql is not None else VIEW_SQL[name]
-    try:
-        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {body}")
-    except Exception:
-        spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS {body}")
-    return spark.table(name)
+    qualified = catalog_name(spark, name)
+    spark.sql(f"CREATE OR REPLACE VIEW {qualified} AS {body}")
+    return spark.table(qualified)
 
 
 def publish_table(df: DataFrame, table: str, url: str | None = None,

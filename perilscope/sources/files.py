@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from perilscope.config import PAIR
 from perilscope.functions.text import null_na_tokens
+from perilscope.operators.clean import normalize_column_names, normalized_column_name
 from perilscope.schemas import RAW_EVENTS
 
 # Timestamps keep microseconds in the files this library writes and reads.
@@ -43,6 +45,18 @@ def read_raw_events_csv(spark: SparkSession, path: str, schema: T.StructType = R
     return null_na_tokens(df)
 
 
+def read_public_export(spark: SparkSession, path: str) -> DataFrame:
+    """Read a headered export whose headings are those of the public download, in any order.
+
+    Headings are rewritten to column names (two that become equal are an error); columns that the
+    raw table declares with another type than text are cast.  A missing path fails.
+    """
+    text = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
+    df = normalize_column_names(text)
+    kinds = {normalized_column_name(f.name): f.dataType for f in RAW_EVENTS.fields if f.dataType != T.StringType()}
+    return null_na_tokens(df).withColumns({c: F.col(c).try_cast(t) for c, t in kinds.items() if c in df.columns})
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write headered CSV, replacing earlier output; fields are quoted where needed."""
     out = df.coalesce(1) if single_file else df
@@ -75,3 +89,12 @@ def read_ranked_csv(spark: SparkSession, path: str, report_schema: T.StructType)
                            *report_schema.fields])
     return (spark.read.options(**CSV_OPTIONS).option("enforceSchema", "true").schema(schema)
             .csv(path).orderBy("row_number"))
+
+
+def read_ranked_baseline(spark: SparkSession, path: str) -> DataFrame:
+    """Read a historical_baseline file back, with each row's place in it from 1 as ``position``."""
+    counts = ("total_events", "risk_rank")
+    rows = spark.read.options(**CSV_OPTIONS).csv(path)
+    typed = [F.col(c) if c in PAIR else F.col(c).cast("long" if c in counts else "double").alias(c) for c in rows.columns]
+    # the file is small and read by one task, in order
+    return rows.coalesce(1).select((F.monotonically_increasing_id() + 1).cast("int").alias("position"), *typed)

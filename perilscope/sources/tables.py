@@ -13,24 +13,13 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
-    """Read ``<root>/<name>.parquet``; the three hazard tables use their declared schemas.
-
-    A table stored as fewer splits than the session's parallelism (a single small file, say)
-    would run every per-row expression of the plan in that many tasks; with ``spread`` its rows
-    are redistributed over the available cores first.  Tables with enough splits — any large
-    table — are read as they are, without a shuffle.
-    """
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read ``<root>/<name>.parquet``; the hazard tables use their declared schemas."""
     reader = spark.read
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    df = reader.parquet(table_path(root, name))
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+    return reader.parquet(table_path(root, name))
 
 
 def disaster_events(spark: SparkSession, root: str) -> DataFrame:

@@ -10,17 +10,16 @@ from perilscope.streaming.sources import read_stream
 
 
 def start_event_versions_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
-                                max_files_per_trigger: int | None = None, buckets: int = 64,
+                                max_files_per_trigger: int | None = None,
                                 available_now: bool = True):
-    """Upsert each micro-batch into the bucketed current-events table by ``dis_no``.
+    """Upsert each micro-batch into the current-events table by ``dis_no``.
 
-    The merge keeps the newest ``last_update`` per key and is idempotent, so a micro-batch that
-    is replayed after a restart leaves the table as it was; the table itself is the state.
+    A micro-batch that is replayed after a stop replaces only what it wrote itself.
     """
     rows = read_stream(spark, source, RAW_EVENTS, max_files_per_trigger)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(spark, batch, table, "dis_no", "last_update", buckets)
+        merge_latest(batch, table, f"batch{batch_id}")
 
     writer = (rows.writeStream.foreachBatch(sink)
               .option("checkpointLocation", checkpoint).outputMode("append"))

@@ -28,18 +28,15 @@ def read_batch_table(spark: SparkSession, table: str, columns) -> DataFrame:
 def start_forecast_summary_stream(spark: SparkSession, source: str, summary_table: str,
                                   quarantine_table: str, checkpoint: str,
                                   max_files_per_trigger: int | None = None,
-                                  dedup_delay: str = "7 days", available_now: bool = True):
+                                  available_now: bool = True):
     """Summarize every landed request once: usable ones are appended to ``summary_table``,
     unusable ones with their reason to ``quarantine_table``.
 
-    Re-delivered copies are identical rows, so they share ``landed_at``; deduplicating on
-    (fetch_id, landed_at) under a watermark on ``landed_at`` keeps the dedup state bounded while
-    the stream arrives in landing order.  No row is dropped for landing late after its request.
+    The stream remembers the id of every request it has seen, so copies are recognised and no
+    request is lost however late or out of order it arrives; the state is one key per request.
     """
     rows = read_stream(spark, source, FORECAST_PAYLOADS, max_files_per_trigger)
-    summaries = (summarize_request(rows)
-                 .withWatermark("landed_at", dedup_delay)
-                 .dropDuplicates(["fetch_id", "landed_at"]))
+    summaries = summarize_request(rows).dropDuplicates(["fetch_id"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

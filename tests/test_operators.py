@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from perilscope.config import (BUDGET_PROFILE, VULNERABILITY_PROFILE, MedianSettings,
                                RunSchedule)
 from perilscope.functions.text import normalize_label, parse_number
-from perilscope.operators import clean, reports, risk, vulnerability
+from perilscope.operators import clean, forecast, reports, risk, vulnerability
 from perilscope.operators.baseline import hazard_baseline
 from perilscope.operators.forecast import request_summaries
 from perilscope.operators.quantiles import exact_medians, exact_quantiles
@@ -213,6 +213,31 @@ def test_rolling_rows_chunks_hot_groups(spark):
     assert sorted(r.rolling_5yr_events for r in rows) == [1, 2, 3, 4] + [5] * 19
 
 
+def test_rolling_rows_of_one_hot_pair_are_spread(spark):
+    df = spark.range(0, 3_000_000, 1, 6).select(F.lit("s").alias("state"), F.lit("h").alias("disaster_type"), F.lit(2000).alias("start_year"))
+    sizes = [r["count"] for r in reports.rolling_event_rows(df).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3_000_000 and max(sizes) < 800_000
+
+
+def test_forecast_bodies_are_judged_exactly(spark):
+    # made-up bodies
+    def slot(temp="20.25"):
+        return '{"dt": 1, "main": {"temp": %s}, "wind": {"speed": 3}}' % temp
+
+    def body(*slots):
+        return '{"cod": "200", "list": [%s]}' % ", ".join(slots)
+
+    bodies = {"text": body(slot('"21.5"')), "trailing": body(slot()) + " x", "second": body(slot()) + ", {}", "ninth": body(*[slot()] * 8, "7"),
+              "third": body(slot(), slot(), "7"), "array": "[" + body(slot()) + "]", "nan": body(slot('"NaN"')), "cut": body(slot())[:-3],
+              "empty": body(), "good": body(slot(), slot("20.26"))}
+    rows = [(i, "c", 200, text) for i, text in enumerate(bodies.values())]
+    df = spark.createDataFrame(rows, "fetch_id long, city string, http_status int, payload string")
+    got = {list(bodies)[r.fetch_id]: (r.reason, r.avg_temp) for r in forecast.summarize_request(df).collect()}
+    assert got == {"text": ("bad_slot", None), "trailing": ("bad_json", None), "second": ("bad_json", None), "ninth": (None, 20.25),
+                   "third": ("bad_slot", None), "array": ("bad_json", None), "nan": ("bad_slot", None), "cut": ("bad_json", None),
+                   "empty": ("empty_list", None), "good": (None, 20.26)}
+
+
 def test_top_hazard_ties_and_zero_share(spark):
     rows = [("R", "a", 0.0), ("R", "b", 0.0), ("M", "a", 3.0), ("M", "b", 1.0), ("M", "c", None)]
     df = spark.createDataFrame(rows, "state string, disaster_type string, "
@@ -232,7 +257,7 @@ def test_exclude_pairs_keeps_ranks(spark):
     assert [(r.state, r.risk_rank) for r in out.collect()] == [("Assam", 1)]
 
 
-@pytest.mark.parametrize("settings", [MedianSettings(), MedianSettings(accuracy=200, small_group=5)])
+@pytest.mark.parametrize("settings", [MedianSettings(), MedianSettings(accuracy=200)])
 def test_exact_quantiles_both_paths(spark, settings):
     rng = np.random.default_rng(7)
     values = {"hot": rng.integers(0, 40, 3000).astype(float),

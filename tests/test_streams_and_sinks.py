@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from perilscope import jobs
 from perilscope.operators.forecast import QUARANTINE_COLUMNS, SUMMARY_COLUMNS
-from perilscope.operators.versions import merge_latest, read_current
+from perilscope.operators.versions import compact, merge_latest, read_current
 from perilscope.plans.budget import budget_baseline, latest_usable_forecasts, recommendations
 from perilscope.schemas import RAW_EVENT_COLUMNS, RAW_EVENTS
 from perilscope.sources import tables
-from perilscope.sources.catalog import catalog_name, publish_table, register_tables
+from perilscope.sources.catalog import publish_table, save_table
 from perilscope.sources.files import (read_ranked_csv, read_raw_events_csv, write_csv,
                                       write_ranked_csv)
 from perilscope.streaming.budget import start_live_budget_stream
@@ -96,9 +96,9 @@ def test_event_versions_stream_restarts(spark, sf001):
     parts = split_into_files(spark, ordered, ["_pos"], 3, os.path.join(base, "staged"))
     source, table, checkpoint = (os.path.join(base, n) for n in ("src", "current", "cp"))
     land(parts[:2], source)
-    run(start_event_versions_stream(spark, source, table, checkpoint, 1, buckets=8))
+    run(start_event_versions_stream(spark, source, table, checkpoint, 1))
     land(parts[2:], source)
-    run(start_event_versions_stream(spark, source, table, checkpoint, 1, buckets=8))
+    run(start_event_versions_stream(spark, source, table, checkpoint, 1))
     got = frame(read_current(spark, table, RAW_EVENT_COLUMNS))
     assert_same_rows(got, frame(jobs.current_event_versions(spark, sf001)))
 
@@ -106,13 +106,41 @@ def test_event_versions_stream_restarts(spark, sf001):
 def test_merge_is_idempotent_and_ignores_older_rows(spark, sf001):
     table = os.path.join(tempfile.mkdtemp(prefix="merge-"), "current")
     events = tables.disaster_events(spark, sf001)
-    merge_latest(spark, events, table, buckets=4)
+    merge_latest(events, table, "a")
     first = frame(read_current(spark, table, RAW_EVENT_COLUMNS))
-    merge_latest(spark, events, table, buckets=4)
+    merge_latest(events, table, "a")
     older = events.withColumn("last_update", F.col("last_update") - F.expr("INTERVAL 3650 DAYS"))
-    merge_latest(spark, older.withColumn("location", F.lit("stale")), table, buckets=4)
-    again = frame(read_current(spark, table, RAW_EVENT_COLUMNS))
-    assert_same_rows(again, first)
+    merge_latest(older.withColumn("location", F.lit("stale")), table, "b")
+    assert_same_rows(frame(read_current(spark, table, RAW_EVENT_COLUMNS)), first)
+    compact(spark, table, table + "-compacted")
+    assert_same_rows(frame(read_current(spark, table + "-compacted", RAW_EVENT_COLUMNS)), first)
+
+
+def test_a_merge_that_fails_half_way_loses_nothing(spark, sf0001):
+    table = os.path.join(tempfile.mkdtemp(prefix="merge-"), "current")
+    events = tables.disaster_events(spark, sf0001)
+    merge_latest(events, table, "a")
+    first = frame(read_current(spark, table, RAW_EVENT_COLUMNS))
+    failing = events.withColumn("location", F.when(F.col("dis_no") > "2000", F.raise_error(F.lit("stopped")).cast("string")))
+    with pytest.raises(Exception):
+        merge_latest(failing, table, "b")
+    assert_same_rows(frame(read_current(spark, table, RAW_EVENT_COLUMNS)), first)
+    merge_latest(events, table, "b")
+    assert_same_rows(frame(read_current(spark, table, RAW_EVENT_COLUMNS)), first)
+
+
+def test_forecast_stream_takes_requests_in_any_order(spark, sf0001):
+    base = tempfile.mkdtemp(prefix="stream-late-")
+    source, summary, quarantine, checkpoint = (os.path.join(base, n) for n in ("src", "summary", "quar", "cp"))
+    payloads = tables.forecast_payloads(spark, sf0001)
+    middle = payloads.selectExpr("percentile(unix_seconds(landed_at), 0.5)").first()[0]
+    late = F.unix_seconds("landed_at") <= middle
+    old = payloads.where(late).withColumn("landed_at", F.col("landed_at") - F.expr("INTERVAL 60 DAYS"))
+    for part in (payloads.where(~late), old, payloads):  # newest first, then far older ones, then copies
+        part.coalesce(1).write.mode("append").parquet(source)
+        run(start_forecast_summary_stream(spark, source, summary, quarantine, checkpoint, 1))
+    assert_same_rows(frame(read_batch_table(spark, summary, SUMMARY_COLUMNS)), frame(jobs.forecast_24h(spark, sf0001)))
+    assert_same_rows(frame(read_batch_table(spark, quarantine, QUARANTINE_COLUMNS)), frame(jobs.forecast_quarantine(spark, sf0001)))
 
 
 def test_live_budget_stream_tracks_latest_landing(spark, sf001):
@@ -206,10 +234,55 @@ def test_publish_over_jdbc_embedded(spark, sf0001):
 
 def test_register_tables_and_views(spark, sf0001):
     out = {r.table_name: r.rows for r in jobs.register_analysis_tables(spark, sf0001).collect()}
-    assert out["historical_baseline"] == spark.table(
-        catalog_name(spark, "historical_baseline")).count()
-    assert out["vulnerability_scores"] == out["historical_baseline"] - 1
-    view = jobs.view_state_risk_summary(spark, sf0001)
-    again = jobs.view_state_risk_summary(spark, sf0001)
-    assert_same_rows(frame(again), frame(jobs.total_risk_by_state(spark, sf0001)))
-    assert view.count() == again.count()
+    assert out == {"disaster_events_clean": jobs.clean_events(spark, sf0001).count(),
+                   "historical_baseline": jobs.vulnerability_baseline(spark, sf0001).count(),
+                   "vulnerability_scores": jobs.vulnerability_scores(spark, sf0001).count()}
+    jobs.view_state_risk_summary(spark, sf0001)
+    assert_same_rows(frame(jobs.view_state_risk_summary(spark, sf0001)), frame(jobs.total_risk_by_state(spark, sf0001)))
+    assert_same_rows(frame(jobs.view_top_state_hazard(spark, sf0001)), frame(jobs.top_hazard_per_state(spark, sf0001)))
+    listed = {t.name: t.isTemporary for t in spark.catalog.listTables()}
+    assert listed["state_risk_summary"] is False and listed["top_state_hazard"] is False
+    save_table(spark.createDataFrame([("Assam", "Flood", 7.0)], "state string, disaster_type string, historical_vulnerability_index double"),
+               "vulnerability_scores")
+    assert [tuple(r) for r in spark.sql("select * from state_risk_summary").collect()] == [("Assam", 7.0)]
+
+
+def read_file(spark, path):
+    return frame(spark.read.option("header", "true").csv(path))
+
+
+def test_batch_runs_write_and_replace_their_files(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="batch-")
+    export = os.path.join(out, "export")
+    names = {c: " ".join(w.capitalize() for w in c.removesuffix("_kusd").split("_")) + (" ('000 US$)" if c.endswith("_kusd") else "")
+             for c in RAW_EVENT_COLUMNS}
+    events = tables.disaster_events(spark, sf0001)
+    write_csv(events.select(*[F.col(c).alias(names[c]) for c in reversed(RAW_EVENT_COLUMNS)]), export)
+    expected = frame(jobs.vulnerability_baseline(spark, sf0001))
+    for source in (None, export):
+        paths = jobs.run_vulnerability(spark, sf0001 if source is None else None, os.path.join(out, "v"), export=source)
+        assert len(glob.glob(paths["historical_baseline"] + "/*.csv")) == 1
+        got = read_file(spark, paths["historical_baseline"])
+        index = got.historical_vulnerability_index.astype(float)
+        assert len(got) == len(expected) and list(index.dropna()) == sorted(index.dropna(), reverse=True)
+        assert index.sum() == pytest.approx(expected.historical_vulnerability_index.sum())
+        assert len(read_file(spark, paths["vulnerability_scores"])) == jobs.vulnerability_scores(spark, sf0001).count()
+        assert read_file(spark, paths["disaster_events_clean"]).shape[0] == int(expected.total_events.sum())
+    report = frame(jobs.budget_recommendations(spark, sf0001))
+    fallback = frame(jobs.state_weather(spark, sf0001).where("is_fallback").select("state", "city", "fetch_id"))
+    for source in (None, export):
+        result = jobs.run_budget(spark, sf0001, os.path.join(out, "b"), export=source)
+        files = glob.glob(os.path.join(out, "b", "budget_recommendations", "*.csv"))
+        assert len(files) == 1 and list(pd.read_csv(files[0]).state) == list(report.state)
+        assert_same_rows(frame(result["published"]), report)
+        assert_same_rows(frame(result["fallback_states"]), fallback)
+        assert result["high_priority_risks"].count() == report.risk_tier.isin(["High", "Critical"]).sum()
+
+
+def test_report_file_and_current_events_are_kept_between_runs(spark, sf0001):
+    first = jobs.budget_report_file(spark, sf0001).inputFiles()
+    second = jobs.budget_report_file(spark, sf0001).inputFiles()
+    assert len(second) == 1 and os.path.dirname(first[0]) == os.path.dirname(second[0])
+    rows = jobs.current_event_versions(spark, sf0001).count()
+    again = jobs.current_event_versions(spark, sf0001)
+    assert again.count() == rows and len({os.path.dirname(f) for f in again.inputFiles()}) >= 2
