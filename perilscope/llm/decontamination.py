@@ -4,8 +4,8 @@ An item's words and the document's windows of the item's length are embedded by
 each step copies the current word and moves on if a hash bit of it says so, so that a few edits put
 two walks out of step only for a while and edit distance becomes the number of places that differ.
 Repeated samples of places then pick the windows worth an exact comparison.  Windows are embedded
-only around runs of three words shared with the item, which every match within the allowed distance
-has: the edits can't touch each of the item's runs.
+only where the text shares enough runs of three words with the item: an edit touches at most three
+of the item's runs, so every match within the allowed distance keeps the others.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perilscope.llm import hashing
+from perilscope.llm.edits import edit_distance
 
 
 @dataclass(frozen=True)
@@ -41,7 +42,7 @@ class LeakSettings:
         return math.ceil(math.log(1 - self.recall) / math.log(1 - self.agreement ** self.sampled))
 
 
-RUN, WALK, FILTER = 3, 3, np.uint64((1 << 22) - 1)
+RUN, WALK, FILTER = 3, 3, np.uint64((1 << 20) - 1)
 
 
 def allowed_edits(words: int, settings: LeakSettings) -> int:
@@ -108,7 +109,7 @@ class Items:
         first, last = (np.searchsorted(self.keys, runs[at], side) for side in ("left", "right"))
         counts = last - first
         entry = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        return np.unique(np.stack([self.item[entry], np.repeat(at, counts) - self.offset[entry]]), axis=1)
+        return np.stack([self.item[entry], np.repeat(at, counts) - self.offset[entry]])
 
 
 def words_of(raw: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -121,14 +122,21 @@ def leaks_in(words: np.ndarray, word_ends: np.ndarray, items: Items, settings: L
     """(text, item_id, first word, number of words, edits) of every match in texts laid end to end."""
     found = []
     which, starts = items.starts_in(words)
-    for item in np.unique(which):
+    order = np.lexsort((starts, which))
+    which, starts = which[order], starts[order]
+    edges = np.flatnonzero(np.diff(which, prepend=-1, append=-1)) if len(which) else []
+    for item, own_starts in zip(which[edges[:-1]].tolist(), np.split(starts, edges[1:-1])):
         own = items.words[item]
         edits, length = allowed_edits(len(own), settings), len(own)
-        near = np.unique(starts[which == item][:, None] + np.arange(-edits, edits + 1))
+        shared = (np.searchsorted(own_starts, own_starts + 2 * edits, "right")
+                  - np.searchsorted(own_starts, own_starts - 2 * edits, "left"))
+        own_starts = np.unique(own_starts[shared >= length - RUN + 1 - RUN * edits])
+        near = np.unique(own_starts[:, None] + np.arange(-edits, edits + 1))
         near = near[(near > -length) & (near < len(words))]
-        padded = np.concatenate([np.zeros(length, np.uint64), words, np.zeros(length, np.uint64)])
-        for part in np.array_split(near, len(near) // 20_000 + 1):
-            windows = padded[part[:, None] + length + np.arange(length)]
+        for part in np.array_split(near, len(near) // 20_000 + 1) if len(near) else []:
+            places = part[:, None] + np.arange(length)
+            inside = (places >= 0) & (places < len(words))
+            windows = np.where(inside, words[np.clip(places, 0, len(words) - 1)], np.uint64(0))
             last = None
             for start in part[alike(windows, own, settings)].tolist():
                 if last is not None and start < last:
@@ -137,8 +145,9 @@ def leaks_in(words: np.ndarray, word_ends: np.ndarray, items: Items, settings: L
                 text = int(np.searchsorted(word_ends, middle, "right"))
                 low = max(start - edits, int(word_ends[text - 1]) if text else 0)
                 high = min(start + length + 2 * edits, int(word_ends[text]))
-                distance, a, b = best_match(own.tolist(), words[low:high].tolist())
-                if distance <= edits:
+                text_words = words[low:high].tolist()
+                if edit_distance(own.tolist(), text_words, anywhere=True) <= edits:
+                    distance, a, b = best_match(own.tolist(), text_words)
                     begin = int(word_ends[text - 1]) if text else 0
                     found.append((text, items.ids[item], low + a - begin, b - a, distance))
                     last = low + b

@@ -15,6 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from perilscope.llm import hashing
+from perilscope.llm.edits import edit_distance
 
 CONTEXT, SMALLEST_BLOCK, MOST_PIECES, FEWEST_PIECES = 7, 3, 64, 32
 ALPHABET = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", np.uint8)
@@ -50,27 +51,6 @@ def fingerprint(text: str | None) -> str:
     return f"{SMALLEST_BLOCK << level}:{pieces[0]}:{pieces[1]}"
 
 
-def edit_distance(a: str, b: str) -> int:
-    """Insertions, deletions and replacements between two strings, a column of the table at a time:
-    the bits of ``rises`` and ``falls`` tell where the distance grows or shrinks by one."""
-    if not a:
-        return len(b)
-    places: dict[str, int] = {}
-    for i, c in enumerate(a):
-        places[c] = places.get(c, 0) | 1 << i
-    full, last, distance = (1 << len(a)) - 1, 1 << len(a) - 1, len(a)
-    rises, falls = full, 0
-    for c in b:
-        same = places.get(c, 0)
-        diagonal = (((same & rises) + rises) ^ rises) | same | falls
-        right_up, right_down = falls | ~(diagonal | rises) & full, rises & diagonal
-        distance += bool(right_up & last) - bool(right_down & last)
-        right_up = right_up << 1 | 1
-        rises = (right_down << 1 | ~(diagonal | right_up)) & full
-        falls = right_up & diagonal & full
-    return distance
-
-
 def similarity(a: str, b: str) -> float:
     """1 for equal fingerprints, 0 for those without a common block size or piece."""
     if a == b:

@@ -4,7 +4,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from perilscope.llm.fingerprints import edit_distance, fingerprint, fingerprints, likeness, similarity
+from perilscope.llm.edits import edit_distance
+from perilscope.llm.fingerprints import fingerprint, fingerprints, likeness, similarity
 
 
 def plain_distance(a, b):
@@ -18,9 +19,12 @@ def plain_distance(a, b):
 
 def test_edit_distance():
     rng = random.Random(6)
-    for _ in range(1000):
+    for _ in range(300):
         a, b = ("".join(rng.choices("abc", k=rng.randint(0, 70))) for _ in "ab")
         assert edit_distance(a, b) == plain_distance(a, b)
+        short = b[:12]
+        parts = [short[i:j] for i in range(len(short) + 1) for j in range(i, len(short) + 1)]
+        assert edit_distance(a[:8], short, anywhere=True) == min(plain_distance(a[:8], p) for p in parts)
 
 
 def test_edited_texts_stay_alike(spark):
