@@ -93,14 +93,17 @@ def word_spans(raw: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return starts, stops, np.searchsorted(starts, ends, "left")
 
 
-def word_values(raw: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word."""
+def span_values(values: np.ndarray, starts: np.ndarray, stops: np.ndarray, table: np.ndarray | None = None) -> np.ndarray:
+    """A 64-bit hash of the values in each span; spans are in ascending order and may overlap.
+
+    With a ``table``, ``values`` are places in it.
+    """
     out = np.empty(len(starts), np.uint64)
     first = 0
     while first < len(starts):
         at = starts[first]
         last = max(first + 1, int(np.searchsorted(stops, at + BLOCK, "right")))
-        part = _BYTE_VALUES[raw[at:stops[last - 1]]]
+        part = values[at:stops[last - 1]] if table is None else table[values[at:stops[last - 1]]]
         up, down = powers(len(part) + 1)
         sums = np.zeros(len(part) + 1, np.uint64)
         np.cumsum(part * up[:len(part)], out=sums[1:])
@@ -110,6 +113,11 @@ def word_values(raw: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.nd
     return out
 
 
+def word_values(raw: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    return span_values(raw, starts, stops, _BYTE_VALUES)
+
+
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     """The smallest of each ``width`` consecutive values."""
     size, low = 1, values
