@@ -512,7 +512,37 @@ SELECT coalesce(s.state, b.state) AS state, coalesce(s.disaster_type, b.disaster
 FROM s FULL OUTER JOIN b ON s.state = b.state AND s.disaster_type = b.disaster_type
 """
 
+_READINGS = (("rain", "rain_mm"), ("temp", "temp_c"), ("wind", "wind_ms"))
+
+# Per tracked city and day: the mean reading of its stations.
+DAILY_READINGS_SQL = f"""
+SELECT city, obs_date, {", ".join(f"avg({r}) FILTER (NOT isnan({r})) AS {r}" for _, r in _READINGS)}
+FROM (SELECT DISTINCT * FROM weather_observations) o
+WHERE city IN (SELECT city FROM state_climate) GROUP BY ALL
+"""
+
+# Per state and calendar month: mean daily readings, and the mean yearly peak less that mean.
+MONTHLY_CLIMATE_NORMALS_SQL = f"""
+WITH daily AS ({DAILY_READINGS_SQL}),
+normals AS (
+    SELECT city, month(obs_date) AS month, {", ".join(f"avg({r}) AS {r}" for _, r in _READINGS)} FROM daily GROUP BY ALL
+),
+yearly AS (
+    SELECT city, year(obs_date) AS year, {", ".join(
+        f"CASE WHEN count(DISTINCT month(obs_date)) FILTER ({r} IS NOT NULL) = 12 THEN max({r}) END AS {r}"
+        for _, r in _READINGS)}
+    FROM daily GROUP BY ALL
+),
+peaks AS (SELECT city, {", ".join(f"avg({r}) AS {r}" for _, r in _READINGS)} FROM yearly GROUP BY ALL)
+SELECT c.state, c.city, m.month::INT AS month,
+    {", ".join(f"n.{r} AS normal_{r}" for _, r in _READINGS)},
+    {", ".join(f"p.{r} - n.{r} AS {r.replace('_', '_range_')}" for _, r in _READINGS)}
+FROM state_climate c CROSS JOIN range(1, 13) m(month)
+LEFT JOIN normals n ON n.city = c.city AND n.month = m.month LEFT JOIN peaks p ON p.city = c.city
+"""
+
 QUERIES = {
+    "monthly_climate_normals": MONTHLY_CLIMATE_NORMALS_SQL,
     "clean_events": CLEAN_EVENTS_SQL,
     "budget_clean_events": BUDGET_CLEAN_EVENTS_SQL,
     "vulnerability_baseline": VULNERABILITY_BASELINE_SQL,

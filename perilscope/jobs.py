@@ -1,5 +1,5 @@
-"""Named jobs over a data folder holding ``disaster_events``, ``forecast_payloads`` and
-``state_climate`` as Parquet.  Each job takes ``(spark, root)`` and returns a DataFrame; jobs
+"""Named jobs over a data folder holding ``disaster_events``, ``forecast_payloads``,
+``state_climate`` and ``weather_observations`` as Parquet.  Each job takes ``(spark, root)`` and returns a DataFrame; jobs
 that write (files, catalog tables, streams) write under the session's checkpoint folder.
 """
 
@@ -17,9 +17,11 @@ from perilscope.config import (BUDGET_PROFILE, DEFAULT_AS_OF, DEFAULT_EXCLUDED_P
 from perilscope.functions.text import null_na_tokens
 from perilscope.operators import audits, forecast, profile, reports
 from perilscope.operators.baseline import hazard_baseline
+from perilscope.operators import climate as climates
 from perilscope.operators.clean import select_events
 from perilscope.operators.risk import (PROBABILITY_COLUMNS, report_order,
                                        risk_tier_summary as tier_summary)
+from perilscope.operators import trend
 from perilscope.operators.versions import merge_latest, read_current
 from perilscope.operators.weather import (state_anomaly_history as anomaly_history,
                                           state_weather as weather_at,
@@ -69,9 +71,23 @@ def forecast_fetch_health(spark: SparkSession, root: str) -> DataFrame:
     return forecast.fetch_health(spark, tables.forecast_payloads(spark, root))
 
 
-def state_weather(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return weather_at(tables.forecast_payloads(spark, root), tables.state_climate(spark, root),
-                      as_of)
+def state_weather(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF,
+                  normals: str | None = None) -> DataFrame:
+    """With ``normals``, the table that :func:`monthly_climate_normals` saved, anomalies are measured
+    against the normals of the run's month."""
+    climate = climates.climate_at(spark.table(normals), as_of) if normals else tables.state_climate(spark, root)
+    return weather_at(tables.forecast_payloads(spark, root), climate, as_of)
+
+
+def monthly_climate_normals(spark: SparkSession, root: str, table: str = "monthly_climate_normals") -> DataFrame:
+    """Save each state's normals by calendar month as a catalog table and read it back."""
+    return save_table(climates.monthly_climate_normals(tables.weather_observations(spark, root),
+                                                       tables.state_climate(spark, root)), table)
+
+
+def forecast_skill(spark: SparkSession, root: str) -> DataFrame:
+    return climates.forecast_skill(tables.forecast_payloads(spark, root), tables.weather_observations(spark, root),
+                                   tables.state_climate(spark, root))
 
 
 def state_anomaly_history(spark: SparkSession, root: str) -> DataFrame:
@@ -272,6 +288,10 @@ def hazard_occurrence_probability(spark: SparkSession, root: str) -> DataFrame:
         *PROBABILITY_COLUMNS)
 
 
+def hazard_frequency_trend(spark: SparkSession, root: str) -> DataFrame:
+    return trend.hazard_frequency_trend(_selected(spark, root, BUDGET_PROFILE))
+
+
 def budget_model_detail(spark: SparkSession, root: str,
                         as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     return budget_plan.model_detail(tables.disaster_events(spark, root),

@@ -42,6 +42,15 @@ STATE_CLIMATE = T.StructType([
     T.StructField("wind_range_ms", D, True),
 ])
 
+WEATHER_OBSERVATIONS = T.StructType([
+    T.StructField("station_id", T.LongType(), True),
+    T.StructField("city", S, True),
+    T.StructField("obs_date", T.DateType(), True),
+    T.StructField("rain_mm", D, True),
+    T.StructField("temp_c", D, True),
+    T.StructField("wind_ms", D, True),
+])
+
 # Forecast measures are parsed as doubles, which the parser refuses to read from text, and summed as
 # decimals, so that sums and means are exact before rounding.
 MEASURE_DECIMAL = T.DecimalType(30, 10)
@@ -60,6 +69,7 @@ TABLE_SCHEMAS = {
     "disaster_events": RAW_EVENTS,
     "forecast_payloads": FORECAST_PAYLOADS,
     "state_climate": STATE_CLIMATE,
+    "weather_observations": WEATHER_OBSERVATIONS,
 }
 
 

@@ -32,3 +32,7 @@ def forecast_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 def state_climate(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "state_climate")
+
+
+def weather_observations(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "weather_observations")

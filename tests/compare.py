@@ -10,7 +10,7 @@ import pandas as pd
 def duckdb_frame(root: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ("disaster_events", "forecast_payloads", "state_climate"):
+    for name in ("disaster_events", "forecast_payloads", "state_climate", "weather_observations"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
     return con.execute(sql).df()
 
