@@ -28,7 +28,7 @@ class LeakSettings:
 
     ``agreement`` is the share of places in which the walks of such a match agree at least; samples
     of ``sampled`` places are repeated until a match is picked with probability ``recall``.
-    ``block`` items are sent to the tasks at a time.
+    About ``block`` items and ``block_bytes`` of text at most are sent to the tasks at a time.
     """
 
     edits_in: int = 5
@@ -36,6 +36,7 @@ class LeakSettings:
     sampled: int = 2
     recall: float = 0.99
     block: int = 50_000
+    block_bytes: int = 32 << 20
 
     @property
     def repetitions(self) -> int:
@@ -160,12 +161,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = L
 
     Words are separated by ASCII white space and compared with A-Z in lower case.  Items of fewer than
     three words are not searched for, as ordinary text would match them; null texts match nothing.
-    A benchmark of more than ``settings.block`` items is searched for block by block.  Other columns
+    A benchmark too large for one block is searched for block by block.  Other columns
     are ignored; repeated rows give repeated matches.
     """
     schema = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("first_word", pa.int64()), ("n_words", pa.int64()), ("edits", pa.int64())])
     usable = benchmark.where("text is not null").select("item_id", "text")
-    blocks = usable.count() // settings.block + 1
+    size = usable.agg(F.count("*").alias("items"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes")).first()
+    blocks = max(size.items // settings.block, size.bytes // settings.block_bytes) + 1
     parts = []
     for block in range(blocks):
         rows = usable.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import io
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -61,16 +63,17 @@ def write_archives(captures: DataFrame, folder: str, shortest: int = 1000, recor
      .option("maxRecordsPerFile", records_per_file).text(folder))
 
 
-def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
+def parse_records(archive: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
     """Headers (names in lower case) and block of each record; its length says where a block ends."""
-    at = 0
-    while at < len(archive):
-        stop = archive.index(b"\r\n\r\n", at)
-        lines = archive[at:stop].decode().split(END)
-        headers = {name.lower(): value for name, _, value in (line.partition(": ") for line in lines[1:])}
-        start, length = stop + 4, int(headers["content-length"])
-        yield headers, archive[start:start + length]
-        at = start + length + len(RECORD_END)
+    while archive.readline():
+        headers = {}
+        while (line := archive.readline()) != END.encode():
+            if not line:
+                raise EOFError("an archive ends within a record")
+            name, _, value = line.decode().rstrip(END).partition(": ")
+            headers[name.lower()] = value
+        yield headers, archive.read(int(headers["content-length"]))
+        archive.read(len(RECORD_END))
 
 
 RECORD_SCHEMA = ("type string, id string, concurrent_to string, refers_to string, url string, date string, "
@@ -80,7 +83,7 @@ RECORD_COLUMNS = pa.schema([(c, pa.string()) for c in ("type", "id", "concurrent
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record of the archives in ``folder``.
+    """Every record of the archives in ``folder``, which are unpacked record by record.
 
     ``block`` is the payload for responses and the whole block for others.  ``payload_digest`` is that
     of the payload read, or the one a revisit states.
@@ -89,7 +92,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for content in batch["content"]:
                 rows, size = [], 0
-                for headers, block in parse_records(gzip.decompress(content.as_py())):
+                for headers, block in parse_records(gzip.open(io.BytesIO(content.as_py()))):
                     kind, n, digest = headers["warc-type"], None, None
                     if kind in ("response", "revisit"):
                         http, _, payload = block.partition(b"\r\n\r\n")

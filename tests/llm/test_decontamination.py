@@ -26,7 +26,7 @@ def test_planted_passages_are_found(spark):
     items += [(100, None), (101, "of"), (102, "")]
     frame = spark.createDataFrame(docs, "doc_id long, text string, item_id int")
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    for settings in (LeakSettings(), LeakSettings(block=25)):
+    for settings in (LeakSettings(), LeakSettings(block=25), LeakSettings(block_bytes=4000)):
         found = {(r.doc_id, r.item_id) for r in find_leaks(frame, benchmark, settings).collect()}
         missed = set(planted.items()) - found
         assert len(missed) <= 0.02 * len(planted), missed

@@ -1,9 +1,12 @@
 """Archives are read back as they were written."""
 
 import hashlib
+import io
 import os
 
-from perilscope.llm.web_archives import assemble_captures, page_of, read_records, write_archives
+import pytest
+
+from perilscope.llm.web_archives import assemble_captures, page_of, parse_records, read_records, write_archives
 
 #: Made-up pages: payloads that look like record ends or headers, copies, and nulls.
 LONG = "<p>" + "é" * 600
@@ -31,3 +34,8 @@ def test_empty_table(spark, tmp_path):
     pages = spark.createDataFrame([], "page_id long, url string, payload string, request string, metadata string, captured_at timestamp")
     write_archives(pages, os.path.join(tmp_path, "none"))
     assert assemble_captures(read_records(spark, os.path.join(tmp_path, "none"))).count() == 0
+
+
+def test_archive_cut_within_headers():
+    with pytest.raises(EOFError):
+        list(parse_records(io.BytesIO(b"WARC/1.1\r\nWARC-Type: response\r\n")))
