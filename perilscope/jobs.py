@@ -26,7 +26,7 @@ from perilscope.operators.versions import merge_latest, read_current
 from perilscope.operators.weather import (state_anomaly_history as anomaly_history,
                                           state_weather as weather_at,
                                           state_weather_history as weather_history)
-from perilscope.plans import backtest, budget as budget_plan
+from perilscope.plans import backtest, budget as budget_plan, exceedance
 from perilscope.plans.history import budget_history_events, vulnerability_history
 from perilscope.operators.vulnerability import vulnerability_baseline as score_baseline
 from perilscope.operators.vulnerability import vulnerability_scores as project_scores
@@ -296,6 +296,10 @@ def budget_backtest(spark: SparkSession, root: str) -> DataFrame:
     return backtest.budget_backtest(tables.disaster_events(spark, root))
 
 
+def state_loss_exceedance(spark: SparkSession, root: str) -> DataFrame:
+    return exceedance.loss_exceedance(budget_clean_events(spark, root))
+
+
 def budget_model_detail(spark: SparkSession, root: str,
                         as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     return budget_plan.model_detail(tables.disaster_events(spark, root),

@@ -202,19 +202,23 @@ def test_profile_schema_and_nulls(spark, sf001):
     natural = india[india.disaster_group == "Natural"]
     got = nulls[nulls.stage == "natural"].set_index("column").nulls.to_dict()
     assert got == {c: int(natural[c].isna().sum()) for c in natural.columns}
+    hazards = natural[natural.disaster_type.isin(VULNERABILITY_PROFILE.hazards)]
+    got = nulls[nulls.stage == "hazards"].set_index("column").nulls.to_dict()
+    assert got == {c: int(hazards[c].isna().sum()) for c in hazards.columns}
     clean = nulls[nulls.stage == "clean"].set_index("column").nulls
     assert clean[["total_damage_usd", "total_deaths", "total_affected"]].sum() == 0
 
 
+def matches(location):
+    return [] if location is None else [s for s in TRACKED_STATES if s.lower() in location.lower()]
+
+
 def test_event_state_tags_and_location_audits(spark, sf001):
     tags = frame(jobs.event_state_tags(spark, sf001))
     raw = raw_nulled(sf001)
     nat = raw[(raw.country == "India") & (raw.disaster_group == "Natural")]
     assert len(tags) == len(nat)
 
-    def matches(loc):
-        return [] if loc is None else [s for s in TRACKED_STATES if s.lower() in loc.lower()]
-
     for r in tags.sample(300, random_state=1).itertuples():
         m = matches(r.location)
         assert list(r.matched_states) == m
@@ -236,10 +240,37 @@ def test_event_state_tags_and_location_audits(spark, sf001):
     assert got == expected
 
 
+def test_multi_state_event_audit(spark, sf001):
+    raw = raw_nulled(sf001)
+    raw = raw[(raw.country == "India") & (raw.disaster_group == "Natural")].dropna(subset=["disaster_type", "location"])
+    raw = raw[raw.disaster_type.map(lambda t: t.strip().lower()).isin(["flood", "storm", "extreme temperature", "earthquake"])]
+    expected = []
+    for location, n in raw.location.value_counts().items():
+        states = matches(location)
+        if len(states) > 1:
+            expected.append((location, states, n, next((s for s in VULNERABILITY_PROFILE.states if s in states), None)))
+    assert expected
+    assert_same_rows(frame(jobs.multi_state_event_audit(spark, sf001)),
+                     pd.DataFrame(expected, columns=["location", "states", "rows", "vulnerability_state"]))
+
+
 def test_imputation_audit_balances(spark, sf001):
     audit = frame(jobs.imputation_audit(spark, sf001))
     assert (audit.rows == audit.parsed + audit.group_filled + audit.national_filled).all()
     assert len(audit) == 3 * audit[["state", "disaster_type"]].drop_duplicates().shape[0]
+    raw = raw_nulled(sf001)
+    raw = raw[(raw.country == "India") & (raw.disaster_group == "Natural") & raw.disaster_type.isin(VULNERABILITY_PROFILE.hazards)]
+    state = raw.location.map(lambda x: next((s for s in VULNERABILITY_PROFILE.states if s in matches(x)), None))
+    raw = raw.assign(state=state).dropna(subset=["state"])
+    pairs = [raw.state, raw.disaster_type]
+    for measure, column in (("total_damage_usd", "total_damage_kusd"), ("total_deaths",) * 2, ("total_affected",) * 2):
+        values = raw[column].map(lambda v: float(v) if v is not None and NUMERAL.match(v.strip()) else np.nan)
+        medians, parsed = values.groupby(pairs).median(), values.groupby(pairs).count()
+        national = values.fillna(values.groupby(pairs).transform("median")).median()
+        for r in audit[audit.measure == measure].itertuples():
+            key = (r.state, r.disaster_type)
+            assert r.parsed == parsed[key] and r.national_median == pytest.approx(national)
+            assert r.group_median == pytest.approx(medians[key]) if r.parsed else pd.isna(r.group_median)
 
 
 def test_rolling_event_rows(spark, sf001):

@@ -214,8 +214,9 @@ def test_publish_table_replaces_rows(spark, sf0001):
     report = jobs.budget_recommendations(spark, sf0001)
     first = publish_table(report, "dynamic_budget_test").count()
     again = publish_table(report, "dynamic_budget_test")
-    assert again.count() == first == report.count()
-    assert "row_number" not in again.columns
+    assert again.count() == first
+    assert_same_rows(frame(again), frame(report))
+    assert list(again.columns) == list(report.columns)
 
 
 def test_publish_over_jdbc_embedded(spark, sf0001):
