@@ -76,4 +76,12 @@ def test_documents_keep_their_columns(spark):
                                  "doc_id long, text string, lang string, n_chars long")
     kept = drop_repeated_words(docs)
     assert kept.columns == docs.columns
-    assert {(r.doc_id, r.text, r.n_chars) for r in kept.collect()} == {(1, text, 5), (3, "new words", 9), (4, None, None)}
+    assert {(r.doc_id, r.text, r.n_chars) for r in kept.collect()} == {(1, text, 5), (3, " new  words", 11), (4, None, None)}
+
+
+def test_text_around_a_cut_passage_stays_as_it_was(spark):
+    passage = "\n".join(f"w{i}" for i in range(60))
+    before, after = "def é(x):\n\tif x:\n", "\n\n    return  x\r\n"
+    docs = spark.createDataFrame([(1, passage, 0), (2, before + passage + after, 0), (3, f"\n{passage} \n", 0),
+                                  (4, f"{passage}\tand\n{passage}\n", 0)], "doc_id long, text string, n_chars long")
+    assert {r.doc_id: r.text for r in drop_repeated_words(docs).collect()} == {1: passage, 2: before + after, 4: "\tand\n\n"}
