@@ -51,18 +51,23 @@ def turn_span(template: Template, earlier: list[Turn], turn: Turn) -> tuple[str,
     return after[offset:], start - offset, len(after) - (len(other) - start - 1) - offset, rewritten
 
 
-def format_turns(turns: DataFrame, template: Template = marked_turns, memory: int = 6) -> DataFrame:
+#: How many turns before the current one a template sees, besides the first, if it treats each turn alone.
+RECENT = 6
+
+
+def format_turns(turns: DataFrame, template: Template = marked_turns, each_alone: bool = False) -> DataFrame:
     """One row per row of ``turns`` (conv_id, turn, role, text), in order within its conversation.
 
     Turns are ordered by turn (nulls first), role and text; null role and text are empty.  Columns:
     conv_id, position (from 0), formatted (what the turn adds to the output), text_start and
-    text_end within it, and rewrites_history.  The template sees a conversation's first turn, the
-    ``memory`` turns before the current one and the current one, so that work and memory stay in
-    proportion to the number of turns; templates that look back further need a larger ``memory``.
+    text_end within it, and rewrites_history.  The template sees the whole conversation up to each
+    turn, so work grows with the square of a conversation's length.  ``each_alone`` declares that the
+    template writes every turn without regard to the others, as :func:`marked_turns` does; it then
+    sees only the first turn and the latest ones, and work stays in proportion to the number of turns.
     Other columns are ignored.
     """
     def formatted(batches):
-        current, position, first, recent = None, 0, [], deque(maxlen=memory)
+        current, position, first, recent = None, 0, [], deque(maxlen=RECENT if each_alone else None)
         for batch in batches:
             rows = []
             for conv_id, role, text in zip(*(batch[c].to_pylist() for c in ("conv_id", "role", "text"))):
@@ -126,5 +131,5 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 
     Turns stream through in order, so a very long conversation takes time but no more memory.
     """
-    return format_turns(turns).mapInArrow(
+    return format_turns(turns, each_alone=True).mapInArrow(
         digests, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")

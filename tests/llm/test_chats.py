@@ -50,3 +50,16 @@ def test_a_template_that_rewrites_history_is_told(spark):
     rows = [(1, 0, "user", "a", 0), (1, 1, "assistant", "b", 0), (1, 2, "user", "c", 0)]
     found = sorted(format_turns(turns(spark, rows), last_user_only).collect(), key=lambda r: r.position)
     assert [r.rewrites_history for r in found] == [False, False, True]
+
+
+def test_a_template_sees_the_whole_conversation(spark):
+    def numbered(messages):
+        roles = [role for role, _ in messages]
+        assert roles == ["user", "assistant"] * (len(roles) // 2) + ["user"] * (len(roles) % 2)
+        return "".join(f"{i}:{text};" for i, (_, text) in enumerate(messages))
+
+    # made-up turns
+    rows = [(1, t, "assistant" if t % 2 else "user", f"text {t}", 0) for t in range(25)]
+    found = sorted(format_turns(turns(spark, rows), numbered).collect(), key=lambda r: r.position)
+    assert [r.formatted for r in found] == [f"{t}:text {t};" for t in range(25)]
+    assert not any(r.rewrites_history for r in found)
