@@ -1,7 +1,8 @@
 """Context-triggered piecewise hashes: fingerprints that stay alike when part of a text changes.
 
 A text is cut where a hash of its last seven bytes ends a block, so cuts move with the text, and
-each piece becomes one character.  Fingerprints hold the characters at a block size and at twice
+each piece becomes one character.  The block size follows from the text's length and number of cuts,
+so that the pieces cover the whole text.  Fingerprints hold the characters at a block size and at twice
 that size; two are compared by edit distance where they have a size in common.
 """
 
@@ -39,12 +40,14 @@ def fingerprint(text: str | None) -> str:
 
     while level and len(cuts(level)) < FEWEST_PIECES:
         level -= 1
+    while len(cuts(level)) >= MOST_PIECES:
+        level += 1
     up, down = hashing.powers(len(raw) + 1)
     sums = np.zeros(len(raw) + 1, np.uint64)
     np.cumsum(values * up[:-1], out=sums[1:])
     pieces = []
     for k in (level, level + 1):
-        edges = cuts(k)[:MOST_PIECES - 1]
+        edges = cuts(k)
         edges = np.concatenate([[0], edges[edges < len(raw)], [len(raw)]])
         hashes = hashing.mix((sums[edges[1:]] - sums[edges[:-1]]) * down[edges[:-1]])
         pieces.append(ALPHABET[(hashes & np.uint64(63)).astype(np.int64)].tobytes().decode())

@@ -42,3 +42,12 @@ def test_odd_texts():
     assert similarity(fingerprint(""), fingerprint("some text")) == 0
     for text in ("a", "be " * 5000, "x" * 100_000, "é"):
         assert similarity(fingerprint(text), fingerprint(text)) == 1 and fingerprint(text).count(":") == 2
+
+
+def test_pieces_cover_the_whole_text():
+    rng = random.Random(8)
+    for _ in range(40):
+        repeated = ("".join(rng.choices("abcdefgh ", k=40)) + "\n") * 200
+        rest = "".join(rng.choices("abcdefgh ", k=8000))
+        a, b = (fingerprint(repeated + x).split(":")[1] for x in (rest, "XYZ" * 20 + rest[60:]))
+        assert a[-1] == b[-1]  # the end is a piece of its own, however many cuts come before
