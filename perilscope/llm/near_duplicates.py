@@ -26,7 +26,7 @@ class NearDuplicateSettings:
     """Sets of ``words``-word shingles are linked at ``percent`` % Jaccard similarity.
 
     With 32 bands of 4 rows, a pair at exactly 80 % is missed once in 20 million times.
-    ``block`` is how many members of a bucket are compared in one task.
+    ``block`` members of a bucket are compared with as many others in one task.
     """
 
     words: int = 5
@@ -84,22 +84,43 @@ def confirmed(pairs: DataFrame, texts: DataFrame, settings: NearDuplicateSetting
     return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a long, b long")
 
 
+def dealt_members(members: DataFrame, block: int) -> DataFrame:
+    """The rows of ``members`` (key, doc_id, away) for every task (key, x, y) that compares them.
+
+    A bucket's members that are away from its center are dealt over blocks x, the others over further
+    blocks, each of about ``block`` members.  A task holds two blocks and compares the away members of
+    block x, the one with the smaller number, with those of y; ``within`` tells the one task that also
+    compares them with each other.  Buckets without away members have no task.
+    """
+    counts = (members.groupBy("key").agg(F.count_if("away").alias("n_away"), F.count_if(~F.col("away")).alias("n_home"))
+              .where("n_away > 0")
+              .select("key", F.ceil(F.col("n_away") / block).cast("int").alias("aways"),
+                      F.greatest(F.ceil(F.col("n_home") / block), F.lit(1)).cast("int").alias("homes")))
+    own = F.when(F.col("away"), F.pmod(F.xxhash64("doc_id"), F.col("aways"))).otherwise(
+        F.col("aways") + F.pmod(F.xxhash64("doc_id"), F.col("homes"))).cast("int")
+    last = F.when(F.col("away"), F.col("aways") + F.col("homes")).otherwise(F.col("aways")) - 1
+    met = members.join(counts, "key").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+    return (met.where("own != other").withColumn("x", F.least("own", "other")).withColumn("y", F.greatest("own", "other"))
+            .withColumn("within", F.col("y") == F.col("aways")).drop("aways", "homes", "other"))
+
+
 def remaining_pairs(members: DataFrame, features: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     """Pairs within a bucket that are not yet connected and that the sets' sizes and sketches allow.
 
-    ``members`` has (key, doc_id, center, label).  Members with the center's label are dealt over
-    blocks; the others, few as a rule, meet every block.
+    ``members`` has (key, doc_id, center, label).  Members with another label than the center's are
+    compared with all others of the bucket, two blocks at a time.
     """
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
     p = settings.percent
 
     def compare(table: pa.Table) -> pa.Table:
-        ids, labels, sizes = (table[c].to_numpy() for c in ("doc_id", "label", "n_shingles"))
-        away, sketches = table["away"].to_numpy(zero_copy_only=False), table["sketch"].combine_chunks()
+        ids, labels, sizes, own = (table[c].to_numpy() for c in ("doc_id", "label", "n_shingles", "own"))
+        first, within = own == table["x"][0].as_py(), table["within"][0].as_py()
+        sketches = table["sketch"].combine_chunks()
         counts = np.array([np.frombuffer(s.as_py(), np.uint8) for s in sketches]).astype(np.int16)
         found = []
-        for i in np.flatnonzero(away):
-            other = np.flatnonzero((labels != labels[i]) & (~away | (np.arange(len(ids)) > i)))
+        for i in np.flatnonzero(first):
+            other = np.flatnonzero((labels != labels[i]) & (~first | (within & (np.arange(len(ids)) > i))))
             least = np.abs(counts[other] - counts[i]).sum(axis=1)
             other = other[least * (100 + p) <= (sizes[other] + sizes[i]) * (100 - p)]
             found.append(np.stack([np.minimum(ids[other], ids[i]), np.maximum(ids[other], ids[i])]))
@@ -108,13 +129,8 @@ def remaining_pairs(members: DataFrame, features: DataFrame, settings: NearDupli
 
     centers = members.where("doc_id = center").select("key", F.col("label").alias("home"))
     rows = members.join(centers, "key").withColumn("away", F.col("label") != F.col("home"))
-    mixed = (rows.groupBy("key").agg(F.count("*").alias("n"), F.max("away").alias("any")).where("any")
-             .select("key", F.ceil(F.col("n") / settings.block).cast("int").alias("blocks")))
-    every = F.sequence(F.lit(0), F.col("blocks") - 1)
-    one = F.array(F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
-    dealt = (rows.join(mixed, "key").withColumn("block", F.explode(F.when(F.col("away"), every).otherwise(one)))
-             .join(features.select("doc_id", "n_shingles", "sketch"), "doc_id"))
-    return dealt.groupBy("key", "block").applyInArrow(compare, "a long, b long").distinct()
+    dealt = dealt_members(rows, settings.block).join(features.select("doc_id", "n_shingles", "sketch"), "doc_id")
+    return dealt.groupBy("key", "x", "y").applyInArrow(compare, "a long, b long").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, settings: NearDuplicateSettings = NearDuplicateSettings()) -> DataFrame:

@@ -2,11 +2,12 @@
 
 import random
 import re
+from collections import Counter, defaultdict
 
 import pytest
 
 from perilscope.llm.components import connected_components
-from perilscope.llm.near_duplicates import NearDuplicateSettings, near_duplicate_groups
+from perilscope.llm.near_duplicates import NearDuplicateSettings, dealt_members, near_duplicate_groups
 
 
 def made_up_documents():
@@ -60,3 +61,20 @@ def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60) if i != 30] + [(5, 5)], "a long, b long")
     labels = {r.id: r.label for r in connected_components(edges).collect()}
     assert len(labels) == 61 and len({labels[i] for i in range(31)}) == 1 and len(set(labels.values())) == 2
+
+
+def test_tasks_hold_two_blocks_and_compare_each_pair_once(spark):
+    away = {(key, i): i % 10 < share for key, share in ((1, 9), (2, 1), (3, 0)) for i in range(300)}
+    members = spark.createDataFrame([(*at, x) for at, x in away.items()], "key long, doc_id long, away boolean")
+    tasks = defaultdict(list)
+    for r in dealt_members(members, 50).collect():
+        tasks[r.key, r.x, r.y].append(r)
+    met = Counter()
+    for (key, x, _), rows in tasks.items():
+        assert len(rows) <= 2 * 50 * 1.5  # blocks are dealt by hash
+        for i, a in enumerate(rows):
+            for b in rows[i + 1:]:
+                if a.own != b.own or (a.own == x and a.within):
+                    met[key, *sorted((a.doc_id, b.doc_id))] += 1
+    assert set(met.values()) == {1}
+    assert set(met) == {(k, i, j) for k in (1, 2, 3) for j in range(300) for i in range(j) if away[k, i] or away[k, j]}
