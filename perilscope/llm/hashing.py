@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -66,6 +68,17 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return raw[offsets[0]:offsets[-1]], offsets[1:] - offsets[0]
 
 
+def steps(texts: pa.Array, size: int) -> Iterator[pa.Array]:
+    """The texts in slices of about ``size`` bytes, of one text at least."""
+    ends = text_bytes(texts)[1]
+    first = 0
+    while first < len(texts):
+        before = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, before + size, "right")))
+        yield texts.slice(first, last - first)
+        first = last
+
+
 def byte_values(raw: np.ndarray) -> np.ndarray:
     """A 64-bit value for each byte, as :func:`rolling` takes them."""
     return _BYTE_VALUES[raw]

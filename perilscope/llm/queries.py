@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from perilscope.llm.byte_pairs import encode_texts
 from perilscope.llm.byte_passages import remove_repeated_bytes
 from perilscope.llm.decontamination import find_leaks
+from perilscope.llm.infilling import infilling_examples, restored_text
 from perilscope.llm.near_duplicates import NearDuplicateSettings, near_duplicate_groups
+from perilscope.llm.packing import pack_documents
 from perilscope.llm.quality import QualitySettings, learn_quality, score_quality
 from perilscope.llm.sharding import place_documents
 from perilscope.llm.word_passages import remove_repeated_words
@@ -64,3 +66,16 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     model = learn_quality(docs, table(spark, data_dir, "labels").where(~held_out), settings)
     return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score",
                                              (F.col("score") >= settings.threshold).cast("int").alias("predicted"))
+
+
+def infilling_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document as a fill-in-the-middle example: its form, the hash of the example and of the text read back from it."""
+    examples = infilling_examples(table(spark, data_dir, "documents"))
+    return examples.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                           F.sha2(restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each piece of a document with its place in a training sequence of 2048 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return pack_documents(table(spark, data_dir, "documents"), tokenizer, ids=False)
