@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from perilscope.llm import hashing
 from perilscope.session import materialize
 
 #: How often a bin is used, and the lengths in it with their numbers: (count, ((length, times), ...)).
@@ -50,8 +51,10 @@ class PackingSettings:
 # ---------------------------------------------------------------- tokens
 
 #: Words that a worker remembers, and the longest of them; bytes of text encoded at a time.
-REMEMBERED, LONGEST_REMEMBERED, STEP_BYTES = 500_000, 100, 1 << 20
+REMEMBERED, LONGEST_REMEMBERED, STEP_BYTES = 1_000_000, 100, 1 << 20
 SPACE = re.compile(rb"[ \t-\r]")
+#: Set between words that are encoded together; always a token of its own.
+BETWEEN = b"\x01"
 
 
 class WordEncoder:
@@ -60,31 +63,46 @@ class WordEncoder:
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.between = self.plain_ids(BETWEEN)[0]
         self.words: dict[bytes, bytes] = {}
 
-    def encode(self, text: bytes) -> bytes:
-        """Ids as little-endian unsigned 32-bit integers."""
-        out, start = [], 0
-        while start < len(text):
-            space = SPACE.search(text, start + STEP_BYTES)
-            more = space.start() if space else len(text)
-            out.append(self.encode_words(text[start:more].split()))
-            start = more
-        return b"".join(out)
-
-    def encode_words(self, words: list[bytes]) -> bytes:
+    def plain_ids(self, text: bytes) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4")
+
+    def learn(self, words: list[bytes]) -> None:
+        """Encode new words together: one call is much cheaper than one for each."""
+        alone = [w for w in words if BETWEEN in w]
+        self.words.update((w, self.plain_ids(w).tobytes()) for w in alone)
+        words = [w for w in words if BETWEEN not in w]
+        ids = self.plain_ids((b" " + BETWEEN + b" ").join(words))
+        ends = np.flatnonzero(ids == self.between).tolist()
+        raw = ids.tobytes()
+        self.words.update((w, raw[4 * a:4 * b]) for w, a, b in zip(words, [0, *(e + 1 for e in ends)], [*ends, len(ids)]))
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers."""
         if len(self.words) > REMEMBERED:
             self.words = {}
-        new = list(set(words).difference(self.words))
+        split = [text.split() for text in texts]
+        new = list(set().union(*split).difference(self.words))
         if new:
-            found = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
-            self.words.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
-        ids = b"".join(map(self.words.__getitem__, words))
+            self.learn(new)
+        ids = [b"".join(map(self.words.__getitem__, words)) for words in split]
         for word in new:
             if len(word) > LONGEST_REMEMBERED:
                 del self.words[word]
         return ids
 
+    def encode_long(self, text: bytes) -> bytes:
+        """Ids of one text, encoded in steps that end with a word."""
+        out, start = [], 0
+        while start < len(text):
+            space = SPACE.search(text, start + STEP_BYTES)
+            end = space.start() if space else len(text)
+            out += self.encode([text[start:end]])
+            start = end
+        return b"".join(out)
+
 
 @lru_cache(maxsize=2)
 def encoder(vocabulary: str) -> WordEncoder:
@@ -108,21 +126,20 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, settings: PackingSettings
     def encode(batches):
         words = encoder(vocabulary.value)
         for batch in batches:
-            rows, size = [], 0
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].cast(pa.binary())):
-                tokens = memoryview(words.encode(text.as_py() or b"") + end)
-                for piece, first in enumerate(range(0, len(tokens), width)):
-                    own = tokens[first:first + width]
-                    rows.append((doc_id, piece, first // 4, len(own) // 4, zlib.crc32(own), bytes(own) if ids else None))
-                size += len(tokens)
-                if size > 8 * STEP_BYTES:
-                    yield as_batch(rows)
-                    rows, size = [], 0
-            yield as_batch(rows)
+            first, doc_ids = 0, batch["doc_id"].to_pylist()
+            for part in hashing.steps(batch["text"], STEP_BYTES):
+                texts = [text or b"" for text in part.cast(pa.binary()).to_pylist()]
+                found, rows = words.encode(texts) if len(texts) > 1 else [words.encode_long(texts[0])], []
+                for doc_id, tokens in zip(doc_ids[first:first + len(texts)], found):
+                    tokens = memoryview(tokens + end)
+                    for piece, at in enumerate(range(0, len(tokens), width)):
+                        own = tokens[at:at + width]
+                        rows.append((doc_id, piece, at // 4, len(own) // 4, zlib.crc32(own), bytes(own) if ids else None))
+                yield as_batch(rows)
+                first += len(texts)
 
     def as_batch(rows):
-        columns = list(zip(*rows)) or [[]] * len(fields)
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, (_, t) in zip(columns, fields)], names=[name for name, _ in fields])
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, (_, t) in zip(zip(*rows), fields)], names=[name for name, _ in fields])
 
     found = docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary")
     return found if ids else found.drop("ids")
