@@ -541,7 +541,70 @@ FROM state_climate c CROSS JOIN range(1, 13) m(month)
 LEFT JOIN normals n ON n.city = c.city AND n.month = m.month LEFT JOIN peaks p ON p.city = c.city
 """
 
+
+def _current_sql(profile) -> str:
+    """The profile's events before imputation, counting only each record's newest version."""
+    kept = _clean_sql(profile).replace("FROM disaster_events", f"FROM ({CURRENT_EVENT_VERSIONS_SQL})")
+    return kept[:kept.index("grp AS (")].rstrip().rstrip(",")
+
+
+# Episodes: an event opens one unless it starts at most a day after the latest end so far.
+DISASTER_EPISODES_SQL = f"""
+{_current_sql(BUDGET_PROFILE)},
+starts AS (
+    SELECT *, TRY_CAST(concat_ws('-', start_year, start_month, 1) AS DATE) AS start_month_1,
+           TRY_CAST(concat_ws('-', start_year, start_month, start_day) AS DATE) AS start_date,
+           TRY_CAST(concat_ws('-', end_year, end_month, 1) AS DATE) AS end_month_1,
+           TRY_CAST(concat_ws('-', end_year, end_month, end_day) AS DATE) AS end_date
+    FROM kept
+),
+days AS (
+    SELECT dis_no, state, hazard, p_total_deaths AS deaths, p_total_damage_usd AS damage,
+           CASE WHEN start_day IS NULL OR start_date IS NULL THEN start_month_1 ELSE start_date END AS first_day,
+           CASE WHEN end_day IS NULL OR end_date IS NULL THEN last_day(end_month_1) ELSE end_date END AS end_day
+    FROM starts WHERE start_year IS NOT NULL AND start_month IS NOT NULL AND start_month_1 IS NOT NULL
+),
+opened AS (
+    SELECT *, greatest(first_day, end_day) AS last_day,
+           first_day > max(greatest(first_day, end_day)) OVER (
+               PARTITION BY state, hazard ORDER BY first_day, dis_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) + 1 AS opens
+    FROM days
+),
+numbered AS (
+    SELECT *, sum(CASE WHEN opens IS NULL OR opens THEN 1 ELSE 0 END) OVER (PARTITION BY state, hazard ORDER BY first_day, dis_no) AS episode
+    FROM opened
+)
+SELECT min(dis_no) AS episode_id, state, hazard AS disaster_type, min(first_day) AS first_day, max(last_day) AS last_day,
+       count(*) AS events, sum(deaths) AS total_deaths, sum(damage) AS total_damage
+FROM numbered GROUP BY state, hazard, episode
+UNION ALL
+SELECT dis_no, state, hazard, NULL, NULL, 1, p_total_deaths, p_total_damage_usd
+FROM starts WHERE start_year IS NULL OR start_month IS NULL OR start_month_1 IS NULL
+"""
+
+# Per event and measure: the daily values of the 14 days before its start.
+EVENT_WEATHER_SQL = f"""
+{_current_sql(BUDGET_PROFILE)},
+started AS (
+    SELECT dis_no, state, hazard, TRY_CAST(concat_ws('-', start_year, start_month, start_day) AS DATE) AS start_date FROM kept
+    WHERE start_year IS NOT NULL AND start_month IS NOT NULL AND start_day IS NOT NULL
+),
+daily AS ({DAILY_READINGS_SQL}),
+normals AS ({MONTHLY_CLIMATE_NORMALS_SQL}),
+readings AS ({" UNION ALL ".join(
+    f"SELECT n.state, d.obs_date, '{name}' AS measure, d.{r} AS reading, n.normal_{r} AS normal "
+    f"FROM daily d JOIN normals n ON n.city = d.city AND n.month = month(d.obs_date) WHERE d.{r} IS NOT NULL" for name, r in _READINGS)})
+SELECT e.dis_no, e.state, e.hazard AS disaster_type, e.start_date, m.measure, count(r.reading) AS days, avg(r.reading) AS mean_value,
+       max(r.reading) AS peak_value, avg(r.normal) AS normal
+FROM started e CROSS JOIN (VALUES ('rain'), ('temp'), ('wind')) m(measure)
+LEFT JOIN readings r ON r.state = e.state AND r.measure = m.measure AND r.obs_date < e.start_date AND r.obs_date >= e.start_date - 14
+WHERE e.start_date IS NOT NULL
+GROUP BY ALL
+"""
+
 QUERIES = {
+    "disaster_episodes": DISASTER_EPISODES_SQL,
+    "event_weather": EVENT_WEATHER_SQL,
     "monthly_climate_normals": MONTHLY_CLIMATE_NORMALS_SQL,
     "clean_events": CLEAN_EVENTS_SQL,
     "budget_clean_events": BUDGET_CLEAN_EVENTS_SQL,

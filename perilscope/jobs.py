@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 
 from perilscope.config import (BUDGET_PROFILE, DEFAULT_AS_OF, DEFAULT_EXCLUDED_PAIRS, PAIR,
                                VULNERABILITY_PROFILE, MedianSettings)
+from perilscope.functions.dates import existing_day
 from perilscope.functions.text import null_na_tokens
 from perilscope.operators import audits, forecast, profile, reports
 from perilscope.operators.baseline import hazard_baseline
 from perilscope.operators import climate as climates
 from perilscope.operators.clean import select_events
+from perilscope.operators import episodes
+from perilscope.operators import event_weather as weather_records
 from perilscope.operators.risk import (PROBABILITY_COLUMNS, report_order,
                                        risk_tier_summary as tier_summary)
 from perilscope.operators import trend
@@ -27,7 +30,7 @@ from perilscope.operators.weather import (state_anomaly_history as anomaly_histo
                                           state_weather as weather_at,
                                           state_weather_history as weather_history)
 from perilscope.plans import backtest, budget as budget_plan, exceedance
-from perilscope.plans.history import budget_history_events, vulnerability_history
+from perilscope.plans.history import budget_history_events, current_events, vulnerability_history
 from perilscope.operators.vulnerability import vulnerability_baseline as score_baseline
 from perilscope.operators.vulnerability import vulnerability_scores as project_scores
 from perilscope.schemas import RAW_EVENT_COLUMNS
@@ -169,6 +172,20 @@ def current_event_versions(spark: SparkSession, root: str, table: str | None = N
     return read_current(spark, path, RAW_EVENT_COLUMNS)
 
 
+# ---------------------------------------------------------------- current events
+
+def disaster_episodes(spark: SparkSession, root: str) -> DataFrame:
+    days = [f"{end}_{part}" for end in ("start", "end") for part in ("year", "month", "day")]
+    return episodes.disaster_episodes(current_events(tables.disaster_events(spark, root), *days))
+
+
+def event_weather(spark: SparkSession, root: str, days: int = 14) -> DataFrame:
+    start = [f"start_{part}" for part in ("year", "month", "day")]
+    events = current_events(tables.disaster_events(spark, root), *start).withColumn("start_date", existing_day(*map(F.col, start)))
+    return weather_records.event_weather(events.where("start_date is not null"), tables.weather_observations(spark, root),
+                                         tables.state_climate(spark, root), days)
+
+
 # ---------------------------------------------------------------- vulnerability
 
 def _selected(spark: SparkSession, root: str, profile=VULNERABILITY_PROFILE) -> DataFrame:
@@ -452,6 +469,16 @@ def forecast_latest_stream(spark: SparkSession, root: str, folder: str | None =
     return spark.read.parquet(table)
 
 
+def forecast_revisions_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Run the forecast revisions stream over the landed table to completion; read its table."""
+    from perilscope.streaming.forecasts import read_revisions, start_forecast_revisions_stream
+
+    base = folder or run_folder(spark, "forecast_revisions_stream")
+    table = os.path.join(base, "revisions")
+    _await(start_forecast_revisions_stream(spark, tables.table_path(root, "forecast_payloads"), table, os.path.join(base, "checkpoint")))
+    return read_revisions(spark, table)
+
+
 def event_versions_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Run the current-version upsert stream over the export to completion; read the table."""
     from perilscope.streaming.events import start_event_versions_stream

@@ -108,18 +108,26 @@ def forecast_quarantine(payloads: DataFrame,
     return quarantined_only(request_summaries(payloads, settings))
 
 
-def forecast_slots(payloads: DataFrame) -> DataFrame:
-    """One row per (fetch_id, slot) of every parsable status-200 body; rain defaults to 0."""
+def parsed_requests(payloads: DataFrame) -> DataFrame:
+    """Requests of status 200 with the slots of their body, in order."""
+    slots = F.transform(slot_texts(F.col("payload")), parsed_slot)
+    return payloads.where(F.col("http_status") == 200).select("fetch_id", "city", "requested_at", slots.alias("slots"))
+
+
+def split_slots(requests: DataFrame) -> DataFrame:
+    """One row per slot of the parsed requests; rain defaults to 0."""
     s = F.col("_s")
-    slots = (payloads.where(F.col("http_status") == 200)
-             .select("fetch_id", "city", "requested_at", F.posexplode(slot_texts(F.col("payload"))).alias("slot", "_text"))
-             .withColumn("_s", parsed_slot(F.col("_text"))))
-    return slots.select(
+    return requests.select("fetch_id", "city", "requested_at", F.posexplode("slots").alias("slot", "_s")).select(
         "fetch_id", F.col("slot").cast("int").alias("slot"), "city", "requested_at",
         F.timestamp_seconds(s["dt"]).alias("slot_time"),
         s["main"]["temp"].alias("temp"),
         F.coalesce(s["rain"]["3h"], F.lit(0.0)).alias("rain_3h"),
-        s["wind"]["speed"].alias("wind_speed")).dropDuplicates(["fetch_id", "slot"])
+        s["wind"]["speed"].alias("wind_speed"))
+
+
+def forecast_slots(payloads: DataFrame) -> DataFrame:
+    """One row per (fetch_id, slot) of every parsable status-200 body."""
+    return split_slots(one_per_request(parsed_requests(payloads)))
 
 
 def fetch_health(spark: SparkSession, payloads: DataFrame,

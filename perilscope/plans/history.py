@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from perilscope.config import (BUDGET_PROFILE, PAIR, VULNERABILITY_PROFILE, CleaningProfile,
                                MedianSettings)
@@ -41,3 +42,14 @@ def vulnerability_history(raw: DataFrame, settings: MedianSettings = MedianSetti
 
 def budget_history_events(raw: DataFrame, settings: MedianSettings = MedianSettings()) -> CleanHistory:
     return clean_history(raw, BUDGET_PROFILE, settings)
+
+
+def current_events(raw: DataFrame, *columns: str, profile: CleaningProfile = BUDGET_PROFILE) -> DataFrame:
+    """The newest version of every record, if the profile's filters keep it: dis_no, state, disaster_type,
+    the measures as numbers (not imputed) and ``columns``.
+
+    Only event numbers and versions of all records are shuffled; everything else only of the kept ones.
+    """
+    newest = raw.groupBy("dis_no").agg(F.max("last_update").alias("last_update"))
+    kept = select_events(raw, profile).select("dis_no", "last_update", *PAIR, *profile.measures, *columns)
+    return kept.join(newest, ["dis_no", "last_update"], "left_semi").dropDuplicates(["dis_no"]).drop("last_update")
