@@ -33,7 +33,8 @@ class CleaningProfile:
     states: tracked states in priority order; hazards: the hazard names kept;
     normalize_hazard: strip white space and lower-case the type before matching (and output it so);
     single_state_only: keep only records naming exactly one state, otherwise give the record to the
-    first state of ``states`` that its location names.
+    first state of ``states`` that its location names;
+    repair_names: a location that names no state may name one under a misspelt or former name.
     """
 
     name: str
@@ -44,6 +45,7 @@ class CleaningProfile:
     country: str = "India"
     disaster_group: str = "Natural"
     measures: tuple[str, ...] = MEASURES
+    repair_names: bool = False
 
 
 VULNERABILITY_PROFILE = CleaningProfile(
@@ -62,6 +64,9 @@ BUDGET_PROFILE = CleaningProfile(
     single_state_only=True,
 )
 
+# Earlier names of tracked states that old records still use.
+FORMER_STATE_NAMES = (("Orissa", "Odisha"),)
+
 # Order in which matched state names are listed in the tagging audits.
 TRACKED_STATES = BUDGET_PROFILE.states
 

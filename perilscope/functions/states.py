@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from perilscope.config import FORMER_STATE_NAMES
+
 
 def _hits(location: Column, states: Sequence[str]) -> list[Column]:
     lowered = F.lower(location)
@@ -37,3 +42,28 @@ def state_count(location: Column, states: Sequence[str]) -> Column:
 def sole_state(location: Column, states: Sequence[str]) -> Column:
     """The state the location names when it names exactly one of ``states``, else null."""
     return F.when(state_count(location, states) == 1, first_state(location, states))
+
+
+def near_name_pattern(name: str) -> str:
+    """A pattern for the lower-case name with at most one character added, left out or replaced, and no
+    letter directly before or after it."""
+    text = name.lower()
+    forms = {re.escape(text)}
+    for i in range(len(text) + 1):
+        before, after = re.escape(text[:i]), re.escape(text[i + 1:])
+        forms |= {f"{before}.{re.escape(text[i:])}"} | ({f"{before}.{after}", before + after} if i < len(text) else set())
+    return rf"(?s)(?<!\p{{L}})(?:{'|'.join(sorted(forms))})(?!\p{{L}})"
+
+
+def nearly_matched_states(location: Column, states: Sequence[str],
+                          former_names: Sequence[tuple[str, str]] = FORMER_STATE_NAMES) -> Column:
+    """The states that the location names under a misspelt or former name, in ``states`` order.
+
+    Case doesn't matter, every other character does, white space too.  Empty for a null location.
+    """
+    lowered = F.lower(location)
+    hits = []
+    for state in states:
+        names = [state, *(former for former, current in former_names if current == state)]
+        hits.append(F.when(reduce(or_, [lowered.rlike(near_name_pattern(n)) for n in names]), F.lit(state)))
+    return F.array_compact(F.array(*hits))

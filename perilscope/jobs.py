@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perilscope.config import (BUDGET_PROFILE, DEFAULT_AS_OF, DEFAULT_EXCLUDED_PAIRS, PAIR,
+from perilscope.config import (BUDGET_PROFILE, DEFAULT_AS_OF, DEFAULT_EXCLUDED_PAIRS, PAIR, TRACKED_STATES,
                                VULNERABILITY_PROFILE, MedianSettings)
 from perilscope.functions.dates import existing_day
 from perilscope.functions.text import null_na_tokens
@@ -20,7 +20,7 @@ from perilscope.operators import audits, forecast, profile, reports
 from perilscope.operators.baseline import hazard_baseline
 from perilscope.operators import climate as climates
 from perilscope.operators.clean import select_events
-from perilscope.operators import episodes
+from perilscope.operators import episodes, extremes, rate_shifts
 from perilscope.operators import event_weather as weather_records
 from perilscope.operators.risk import (PROBABILITY_COLUMNS, report_order,
                                        risk_tier_summary as tier_summary)
@@ -79,7 +79,7 @@ def state_weather(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_O
     """With ``normals``, the table that :func:`monthly_climate_normals` saved, anomalies are measured
     against the normals of the run's month."""
     climate = climates.climate_at(spark.table(normals), as_of) if normals else tables.state_climate(spark, root)
-    return weather_at(tables.forecast_payloads(spark, root), climate, as_of)
+    return weather_at(tables.forecast_payloads(spark, root), climate, as_of, states=TRACKED_STATES)
 
 
 def monthly_climate_normals(spark: SparkSession, root: str, table: str = "monthly_climate_normals") -> DataFrame:
@@ -151,6 +151,10 @@ def unmatched_location_audit(spark: SparkSession, root: str) -> DataFrame:
         audits.natural_records(tables.disaster_events(spark, root)))
 
 
+def repaired_locations(spark: SparkSession, root: str) -> DataFrame:
+    return audits.repaired_locations(audits.natural_records(tables.disaster_events(spark, root)))
+
+
 def unparsable_measure_audit(spark: SparkSession, root: str) -> DataFrame:
     return audits.unparsable_measure_audit(tables.disaster_events(spark, root))
 
@@ -186,6 +190,15 @@ def event_weather(spark: SparkSession, root: str, days: int = 14) -> DataFrame:
                                          tables.state_climate(spark, root), days)
 
 
+def extreme_damages(spark: SparkSession, root: str) -> DataFrame:
+    events = current_events(tables.disaster_events(spark, root))
+    return extremes.extreme_damages(events.select("state", F.col("total_damage_usd").alias("damage")).where("damage > 0"))
+
+
+def hazard_rate_shifts(spark: SparkSession, root: str) -> DataFrame:
+    return rate_shifts.hazard_rate_shifts(current_events(tables.disaster_events(spark, root), "start_year"))
+
+
 # ---------------------------------------------------------------- vulnerability
 
 def _selected(spark: SparkSession, root: str, profile=VULNERABILITY_PROFILE) -> DataFrame:

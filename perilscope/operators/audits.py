@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from perilscope.config import (BUDGET_PROFILE, MEASURES, PAIR, TRACKED_STATES,
                                VULNERABILITY_PROFILE, MedianSettings)
-from perilscope.functions.states import first_state, matched_states, sole_state
+from perilscope.functions.states import first_state, matched_states, nearly_matched_states, sole_state
 from perilscope.functions.text import is_na_token, is_numeral, normalize_label
 from perilscope.operators.clean import median_imputation
 
@@ -62,6 +62,13 @@ def unmatched_location_audit(records: DataFrame) -> DataFrame:
             .groupBy("location").agg(F.count(F.lit(1)).alias("rows")))
 
 
+def repaired_locations(records: DataFrame) -> DataFrame:
+    """The locations of :func:`unmatched_location_audit` that name a tracked state under a misspelt or
+    former name, one row for each state that they name."""
+    states = nearly_matched_states(F.col("location"), TRACKED_STATES)
+    return unmatched_location_audit(records).select("location", F.explode(states).alias("state"), "rows")
+
+
 def unparsable_measure_audit(raw: DataFrame,
                              columns: Sequence[str] = ("total_damage_kusd", "total_deaths",
                                                        "total_affected")) -> DataFrame:

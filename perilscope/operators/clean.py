@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perilscope.config import HEADER_RENAMES, PAIR, CleaningProfile, MedianSettings
-from perilscope.functions.states import first_state, sole_state
+from perilscope.functions.states import first_state, nearly_matched_states, sole_state, state_count
 from perilscope.functions.text import normalize_label, null_na_tokens, parse_number
 from perilscope.operators.quantiles import exact_medians
 from perilscope.session import materialize
@@ -55,14 +55,19 @@ def filter_hazards_normalized(df: DataFrame, hazards: Sequence[str]) -> DataFram
               .where(F.col("disaster_type").isin(*wanted)))
 
 
-def tag_state(df: DataFrame, states: Sequence[str], single_state_only: bool) -> DataFrame:
+def tag_state(df: DataFrame, states: Sequence[str], single_state_only: bool, repair_names: bool = False) -> DataFrame:
     """Add ``state`` from the location and drop records that get none.
 
     With ``single_state_only`` the location must name exactly one of ``states``; otherwise the
-    first of ``states`` (in list order) that it names wins.
+    first of ``states`` (in list order) that it names wins.  With ``repair_names`` the same holds for the
+    misspelt and former names of a location that names no state exactly.
     """
     location = F.col("location")
     state = sole_state(location, states) if single_state_only else first_state(location, states)
+    if repair_names:
+        near = nearly_matched_states(location, states)
+        repaired = F.when((F.size(near) == 1) | F.lit(not single_state_only), F.get(near, F.lit(0)))
+        state = F.when(state_count(location, states) == 0, repaired).otherwise(state)
     return df.withColumn("state", state).where(F.col("state").isNotNull())
 
 
@@ -85,7 +90,7 @@ def select_events(raw: DataFrame, profile: CleaningProfile) -> DataFrame:
     else:
         df = filter_hazards_exact(df, profile.hazards)
     df = null_na_tokens(df)
-    df = tag_state(df, profile.states, profile.single_state_only)
+    df = tag_state(df, profile.states, profile.single_state_only, profile.repair_names)
     return coerce_numeric(df, profile.measures)
 
 

@@ -12,8 +12,10 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 MERGE = "_merge"
 
@@ -32,13 +34,35 @@ def read_current(spark: SparkSession, path: str, columns: Sequence[str] | None =
     return current.select(*columns) if columns else current
 
 
+def stored_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """All rows of all merges in the table at ``path``, or None if there is no such table yet."""
+    try:
+        return spark.read.schema(StructType([*schema, StructField(MERGE, StringType())])).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def merge_latest(updates: DataFrame, path: str, name: str, key: str = "dis_no",
                  version: str = "last_update") -> None:
     """Upsert ``updates`` into the table at ``path``: new keys are inserted, a key is replaced only
     by a row with a newer version.  Repeating a merge under the same ``name`` replaces only itself.
+
+    Updates that other merges hold in an equal or newer version aren't stored again; if none are left,
+    nothing is written.
     """
-    latest_per_key(updates, key, version).write.mode("overwrite").parquet(
-        os.path.join(path, f"{MERGE}={name}"))
+    latest = latest_per_key(updates, key, version)
+    folder = os.path.join(path, f"{MERGE}={name}")
+    known = stored_rows(updates.sparkSession, path, latest.schema)
+    if known is None:
+        latest.write.mode("overwrite").parquet(folder)
+        return
+    stored = known.where(F.col(MERGE) != name).groupBy(key).agg(F.max(version).alias("_known"))
+    newer = latest.join(stored, key, "left").where(F.col("_known").isNull() | (F.col(version) > F.col("_known"))).select(*latest.columns).persist()
+    if not newer.isEmpty():
+        newer.write.mode("overwrite").parquet(folder)
+    newer.unpersist()
 
 
 def compact(spark: SparkSession, path: str, new_path: str, key: str = "dis_no",

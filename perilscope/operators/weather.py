@@ -8,6 +8,7 @@ request columns; the 13 KB bodies are parsed afterwards for the chosen requests
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
@@ -59,9 +60,21 @@ def with_fallback(df: DataFrame, settings: WeatherSettings) -> DataFrame:
     })
 
 
+def complete_climate(climate: DataFrame, states: Sequence[str]) -> DataFrame:
+    """The climate table, which fails to be read if one of ``states`` has no row in it."""
+    wanted = climate.sparkSession.createDataFrame([(s,) for s in states], "state string")
+    known = climate.withColumn("_known", F.lit(True)).join(F.broadcast(wanted), "state", "full")
+    missing = F.raise_error(F.concat(F.lit("no climate row for "), F.col("state"))).cast("string")
+    return known.withColumn("city", F.when(F.col("_known"), F.col("city")).otherwise(missing)).select(*climate.columns)
+
+
 def state_weather(payloads: DataFrame, climate: DataFrame, as_of: datetime,
-                  settings: WeatherSettings = WeatherSettings()) -> DataFrame:
-    """One row per climate row: its city's request at ``as_of`` summarized, or fallback values."""
+                  settings: WeatherSettings = WeatherSettings(), states: Sequence[str] = ()) -> DataFrame:
+    """One row per climate row: its city's request at ``as_of`` summarized, or fallback values.
+
+    One of ``states`` without a climate row is an error.
+    """
+    climate = complete_climate(climate, states) if states else climate
     cities = climate.select("city").distinct()
     latest = (payloads.where(F.col("landed_at") <= instant(as_of))
               .join(F.broadcast(cities), "city", "left_semi")

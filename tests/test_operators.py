@@ -301,3 +301,14 @@ def test_budget_model_fails_without_climate_row(spark):
 
 def test_dtype_of_declared_export_schema():
     assert [f.dataType for f in RAW_EVENTS.fields][-2:] == [T.DateType(), T.TimestampType()]
+
+
+def test_a_state_without_climate_row_is_an_error(spark, sf0001):
+    from perilscope.config import DEFAULT_AS_OF, TRACKED_STATES
+    from perilscope.operators.weather import state_weather
+    from perilscope.sources import tables
+
+    payloads, climate = tables.forecast_payloads(spark, sf0001), tables.state_climate(spark, sf0001)
+    assert state_weather(payloads, climate, DEFAULT_AS_OF, states=TRACKED_STATES).count() == climate.count()
+    with pytest.raises(Exception, match="no climate row for Assam"):
+        state_weather(payloads, climate.where("state != 'Assam'"), DEFAULT_AS_OF, states=TRACKED_STATES).collect()

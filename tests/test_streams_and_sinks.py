@@ -116,6 +116,18 @@ def test_merge_is_idempotent_and_ignores_older_rows(spark, sf001):
     assert_same_rows(frame(read_current(spark, table + "-compacted", RAW_EVENT_COLUMNS)), first)
 
 
+def test_a_rerun_stores_nothing_new(spark, sf0001):
+    table = os.path.join(tempfile.mkdtemp(prefix="merge-"), "current")
+    first = frame(jobs.current_event_versions(spark, sf0001, table))
+    files = glob.glob(f"{table}/**/*.parquet", recursive=True)
+    again = frame(jobs.current_event_versions(spark, sf0001, table))
+    assert glob.glob(f"{table}/**/*.parquet", recursive=True) == files
+    assert_same_rows(again, first)
+    newer = tables.disaster_events(spark, sf0001).limit(1).withColumn("last_update", F.lit("2100-01-01").cast("timestamp"))
+    merge_latest(newer, table, "newer")
+    assert spark.read.parquet(table).count() == len(first) + 1 and read_current(spark, table).count() == len(first)
+
+
 def test_a_merge_that_fails_half_way_loses_nothing(spark, sf0001):
     table = os.path.join(tempfile.mkdtemp(prefix="merge-"), "current")
     events = tables.disaster_events(spark, sf0001)
@@ -284,6 +296,7 @@ def test_report_file_and_current_events_are_kept_between_runs(spark, sf0001):
     first = jobs.budget_report_file(spark, sf0001).inputFiles()
     second = jobs.budget_report_file(spark, sf0001).inputFiles()
     assert len(second) == 1 and os.path.dirname(first[0]) == os.path.dirname(second[0])
-    rows = jobs.current_event_versions(spark, sf0001).count()
+    before = jobs.current_event_versions(spark, sf0001)
+    rows, files = before.count(), before.inputFiles()
     again = jobs.current_event_versions(spark, sf0001)
-    assert again.count() == rows and len({os.path.dirname(f) for f in again.inputFiles()}) >= 2
+    assert again.count() == rows and sorted(again.inputFiles()) == sorted(files)
