@@ -32,17 +32,29 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(r"<\1|", text)
 
 
+def one_line(text: str) -> str:
+    """The text on one line, to be read back by :func:`many_lines`."""
+    return text.replace("\\", r"\\").replace("\n", r"\n")
+
+
+def many_lines(line: str) -> str:
+    return re.sub(r"\\([\\n])", lambda m: "\n" if m[1] == "n" else "\\", line)
+
+
 def marked_turns(turns: list[Turn]) -> str:
     """A template that puts every turn between start and end marks, the role on the first line."""
-    return "".join(f"<|im_start|>{escape(role).replace(chr(10), ' ')}\n{escape(text)}<|im_end|>\n" for role, text in turns)
+    return "".join(f"<|im_start|>{one_line(escape(role))}\n{escape(text)}<|im_end|>\n" for role, text in turns)
+
+
+#: Characters for private use, of which one that a turn doesn't hold shows where its text goes.
+PROBES = [chr(c) for c in range(0xE000, 0xF900)]
 
 
-def turn_span(template: Template, earlier: list[Turn], turn: Turn) -> tuple[str, int, int, bool]:
-    """What the turn adds to the output, where its text starts and ends in that, and whether the
-    template rewrote the earlier turns.  If it did, the addition is the whole new output."""
-    before, after = template(earlier) if earlier else "", template([*earlier, turn])
+def turn_span(template: Template, earlier: list[Turn], turn: Turn, before: str, after: str) -> tuple[str, int, int, bool]:
+    """What the turn adds to the output ``before`` it, where its text starts and ends in that, and whether
+    the template rewrote the earlier turns.  If it did, the addition is the whole output ``after`` it."""
     rewritten = not after.startswith(before)
-    probe = "\x01" if not turn[1].startswith("\x01") else "\x02"
+    probe = next(c for c in PROBES if c not in turn[0] and c not in turn[1])
     other = template([*earlier, (turn[0], probe)])
     offset = 0 if rewritten else len(before)
     start = other.find(probe, offset)
@@ -67,14 +79,19 @@ def format_turns(turns: DataFrame, template: Template = marked_turns, each_alone
     Other columns are ignored.
     """
     def formatted(batches):
-        current, position, first, recent = None, 0, [], deque(maxlen=RECENT if each_alone else None)
+        current, position, first, recent, before = None, 0, [], deque(maxlen=RECENT if each_alone else None), ""
         for batch in batches:
             rows = []
             for conv_id, role, text in zip(*(batch[c].to_pylist() for c in ("conv_id", "role", "text"))):
                 if conv_id != current:
-                    current, position, first = conv_id, 0, []
+                    current, position, first, before = conv_id, 0, [], ""
                     recent.clear()
-                piece, start, end, rewritten = turn_span(template, [*first, *recent], (role, text))
+                earlier = [*first, *recent]
+                if each_alone and earlier:
+                    before = template(earlier)
+                after = template([*earlier, (role, text)])
+                piece, start, end, rewritten = turn_span(template, earlier, (role, text), before, after)
+                before = after
                 rows.append((conv_id, position, role, piece, start, end, rewritten))
                 (recent if first else first).append((role, text))
                 position += 1
@@ -113,7 +130,8 @@ def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if state is not None:
                     yield row()
                 current, state = conv_id, new()
-            role, text = map(unescape, TURN.fullmatch(piece).groups())
+            line, escaped = TURN.fullmatch(piece).groups()
+            role, text = unescape(many_lines(line)), unescape(escaped)
             state[0] += 1
             state[1].update(f"{role}\n{text}\n".encode())
             if role == "assistant":
@@ -125,11 +143,12 @@ def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield row()
 
 
-def conversation_digests(turns: DataFrame) -> DataFrame:
+def conversation_digests(turns: DataFrame, each_alone: bool = False) -> DataFrame:
     """Read formatted conversations back: per conversation, counts and hashes of its turns and of
     the text that a model is to learn (the assistant's), for comparing two runs.
 
-    Turns stream through in order, so a very long conversation takes time but no more memory.
+    Turns stream through in order.  Every prefix of a conversation is rendered; for conversations of many
+    thousand turns, ``each_alone`` says that :func:`marked_turns` needs no prefixes.
     """
-    return format_turns(turns, each_alone=True).mapInArrow(
+    return format_turns(turns, each_alone=each_alone).mapInArrow(
         digests, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")

@@ -22,9 +22,10 @@ def test_escaping_is_reversible():
 
 def test_digests_match_the_turns(spark):
     rng = random.Random(2)
-    rows = [(c, t, rng.choice(["user", "assistant", "system", None]), rng.choice(TEXTS), 7)
+    rows = [(c, t, rng.choice(["user", "assistant", "system", None, "tool\nx", "a\\nb\\", "<|x\ue000"]), rng.choice(TEXTS), 7)
             for c in range(30) for t in range(rng.choice([1, 2, 5, 40]))]
     got = {r.conv_id: r for r in conversation_digests(turns(spark, rows)).collect()}
+    assert got == {r.conv_id: r for r in conversation_digests(turns(spark, rows), each_alone=True).collect()}
     assert len(got) == 30
     for c, r in got.items():
         own = [(role or "", text or "") for conv, _, role, text, _ in rows if conv == c]
@@ -35,6 +36,11 @@ def test_digests_match_the_turns(spark):
         assert r.formatted_chars == len(marked_turns(own))
 
 
+def test_a_role_may_hold_any_character(spark):
+    rows = [(c, 0, role, "hello", 0) for c, role in enumerate(["a\x01", "\ue000\ue001", "hello"])]
+    assert {r.formatted[r.text_start:r.text_end] for r in format_turns(turns(spark, rows)).collect()} == {"hello"}
+
+
 def test_repeated_and_null_turns(spark):
     rows = [(1, None, "user", "b", 0), (1, 2, "user", "x", 0), (1, 2, "user", "x", 0), (1, 2, "assistant", "y", 0)]
     pieces = sorted(format_turns(turns(spark, rows)).collect(), key=lambda r: r.position)

@@ -79,6 +79,14 @@ def test_documents_keep_their_columns(spark):
     assert {(r.doc_id, r.text, r.n_chars) for r in kept.collect()} == {(1, text, 5), (3, " new  words", 11), (4, None, None)}
 
 
+def test_repeated_rows_stay_as_many_as_they_were(spark):
+    passage = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, passage, 0), (2, passage + " new", 0), (2, passage + " new", 0), (2, "other " + passage, 0), (2, "short", 0), (3, None, 0), (3, None, 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    kept = sorted(((r.doc_id, r.text) for r in drop_repeated_words(docs).collect()), key=str)
+    assert kept == sorted([(1, passage), (2, " new"), (2, " new"), (2, "other "), (2, "short"), (3, None), (3, None)], key=str)
+
+
 def test_text_around_a_cut_passage_stays_as_it_was(spark):
     passage = "\n".join(f"w{i}" for i in range(60))
     before, after = "def é(x):\n\tif x:\n", "\n\n    return  x\r\n"
