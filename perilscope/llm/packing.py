@@ -55,10 +55,19 @@ REMEMBERED, LONGEST_REMEMBERED, STEP_BYTES = 1_000_000, 100, 1 << 20
 SPACE = re.compile(rb"[ \t-\r]")
 #: Set between words that are encoded together; always a token of its own.
 BETWEEN = b"\x01"
+#: Marks that are always cut off from a letter before them.
+MARKS = bytes(c for c in range(33, 127) if not chr(c).isalnum() and chr(c) != "'")
+
+
+def core_of(word: bytes) -> bytes:
+    """The word without the marks at its end, if they are tokens of their own."""
+    core = word.rstrip(MARKS)
+    return core if core and core.decode()[-1].isalpha() else word
 
 
 class WordEncoder:
-    """Token ids of texts, word by word: this tokenizer drops white space, so no token crosses it."""
+    """Token ids of texts, word by word: this tokenizer drops white space, so no token crosses it, and
+    takes capitals for small letters."""
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
@@ -67,10 +76,17 @@ class WordEncoder:
         self.words: dict[bytes, bytes] = {}
 
     def plain_ids(self, text: bytes) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4")
+        return np.array(self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids, "<u4")
+
+    def learn(self, new: list[bytes]) -> None:
+        """Encode what is new in the new words."""
+        cores = list(map(core_of, new))
+        ends = [word[len(core):] for word, core in zip(new, cores)]
+        self.encode_new(list(set().union(cores, filter(None, ends)).difference(self.words)))
+        self.words.update((word, self.words[core] + self.words[end]) for word, core, end in zip(new, cores, ends) if end)
 
-    def learn(self, words: list[bytes]) -> None:
-        """Encode new words together: one call is much cheaper than one for each."""
+    def encode_new(self, words: list[bytes]) -> None:
+        """Encode words together: one call is much cheaper than one for each."""
         alone = [w for w in words if BETWEEN in w]
         self.words.update((w, self.plain_ids(w).tobytes()) for w in alone)
         words = [w for w in words if BETWEEN not in w]
@@ -83,14 +99,15 @@ class WordEncoder:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         if len(self.words) > REMEMBERED:
             self.words = {}
-        split = [text.split() for text in texts]
+        split = [text.lower().split() for text in texts]
         new = list(set().union(*split).difference(self.words))
         if new:
             self.learn(new)
         ids = [b"".join(map(self.words.__getitem__, words)) for words in split]
         for word in new:
             if len(word) > LONGEST_REMEMBERED:
-                del self.words[word]
+                self.words.pop(word)
+                self.words.pop(core_of(word), None)
         return ids
 
     def encode_long(self, text: bytes) -> bytes:
