@@ -106,7 +106,7 @@ class WordEncoder:
         ids = [b"".join(map(self.words.__getitem__, words)) for words in split]
         for word in new:
             if len(word) > LONGEST_REMEMBERED:
-                self.words.pop(word)
+                self.words.pop(word, None)
                 self.words.pop(core_of(word), None)
         return ids
 
