@@ -7,6 +7,7 @@ independent, so a changed weight moves documents only into or out of the subtree
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -41,20 +42,43 @@ def cluster(shards: int, base: int = 16, racks: int = 2, per_rack: int = 2) -> N
     return Node("root", tuple(regions))
 
 
-def draw(key: Column, node: Node) -> Column:
+def draw(key: Column, name: Column, weight: Column) -> Column:
     """An exponential waiting time of rate ``weight``; the smallest of several wins."""
-    uniform = (F.shiftrightunsigned(F.xxhash64(key, F.lit(node.name)), 11).cast("double") + 0.5) / float(1 << 53)
-    return -F.log(uniform) / F.lit(float(node.weight))
-
-
-def place(key: Column, node: Node) -> Column:
-    """The shard number that the key reaches from the node."""
-    if node.shard is not None:
-        return F.lit(node.shard)
-    if len(node.children) == 1:
-        return place(key, node.children[0])
-    draws = [F.struct(draw(key, c).alias("draw"), F.lit(i + 1).alias("child")) for i, c in enumerate(node.children)]
-    return F.element_at(F.array(*[place(key, c) for c in node.children]), F.least(*draws)["child"])
+    uniform = (F.shiftrightunsigned(F.xxhash64(key, name), 11).cast("double") + 0.5) / float(1 << 53)
+    return -F.log(uniform) / weight
+
+
+def inner_nodes(root: Node) -> tuple[list[list[tuple[int, str, float]]], int]:
+    """The children (number, name, weight) of every group of the tree, by the group's number, and the tree's depth.
+
+    The root has number 0; a shard's number is minus its own, less 1.
+    """
+    groups, table, depth, level = [root], [], 0, [root]
+    for group in groups:
+        table.append([])
+        for child in group.children:
+            table[-1].append((len(groups) if child.children else -1 - child.shard, child.name, float(child.weight)))
+            if child.children:
+                groups.append(child)
+    while any(node.children for node in level):
+        depth, level = depth + 1, [child for node in level for child in node.children]
+    return table, depth
+
+
+def place(key: Column, root: Node) -> Column:
+    """The shard number that the key reaches from the root of a tree.
+
+    Each step draws among the children of the group it has reached, so the work is that of one path.
+    """
+    table, depth = inner_nodes(root)
+    groups = F.from_json(F.lit(json.dumps([[{"node": n, "name": name, "weight": w} for n, name, w in children] for children in table])),
+                         "array<array<struct<node:int,name:string,weight:double>>>")
+
+    def step(node: Column, _: Column) -> Column:
+        draws = F.transform(F.get(groups, node), lambda c, i: F.struct(draw(key, c["name"], c["weight"]).alias("draw"), i, c["node"].alias("node")))
+        return F.when(node < 0, node).otherwise(F.array_min(draws)["node"])
+
+    return -1 - F.aggregate(F.sequence(F.lit(1), F.lit(depth)), F.lit(0), step)
 
 
 def with_slots(rows: DataFrame, groups: int) -> DataFrame:

@@ -1,8 +1,11 @@
 """Sharding: gapless slots, near-equal shards, and movement only onto an added shard."""
 
+import math
 import zlib
 from collections import Counter
 
+import xxhash
+
 from pyspark.sql import functions as F
 
 from perilscope.llm.sharding import Node, cluster, place, place_documents
@@ -34,3 +37,21 @@ def test_weights_decide_shares_and_confine_movement(spark):
     assert abs(shares[0] / 8000 - 0.5) < 0.03
     assert all(r.after in (0, 1) for r in rows if r.after != r.before)
     assert {r.shard for r in spark.range(500).select(place(F.col("id"), cluster(3)).alias("shard")).collect()} == {0, 1, 2}
+
+
+def plain_place(key, node):
+    """The same descent in plain Python."""
+    while node.children:
+        def wait(child):
+            seed = xxhash.xxh64(key.to_bytes(8, "little"), seed=42).intdigest()
+            bits = xxhash.xxh64(child.name.encode(), seed=seed).intdigest() >> 11
+            return -math.log((bits + 0.5) / 2 ** 53) / child.weight
+        node = min(node.children, key=wait)
+    return node.shard
+
+
+def test_placement_in_small_and_large_trees(spark):
+    for shards in (1, 16, 17, 1000):
+        tree = cluster(shards, base=960 if shards == 1000 else 16, racks=8 if shards == 1000 else 2, per_rack=4 if shards == 1000 else 2)
+        got = {r.id: r.shard for r in spark.range(2000).select("id", place(F.col("id"), tree).alias("shard")).collect()}
+        assert got == {i: plain_place(i, tree) for i in range(2000)}
