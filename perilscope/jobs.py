@@ -514,3 +514,13 @@ def live_budget_stream(spark: SparkSession, root: str, folder: str | None = None
                                     tables.state_climate(spark, root),
                                     os.path.join(base, "checkpoint"), table))
     return spark.table(catalog_name(spark, table))
+
+
+def live_vulnerability_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Run the live vulnerability stream over the export to completion; read the baseline table."""
+    from perilscope.streaming.vulnerability import start_live_vulnerability_stream
+
+    base = folder or run_folder(spark, "live_vulnerability_stream")
+    _await(start_live_vulnerability_stream(spark, tables.table_path(root, "disaster_events"), os.path.join(base, "events"),
+                                           os.path.join(base, "checkpoint")))
+    return spark.table(catalog_name(spark, "historical_baseline"))
