@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from perilscope import jobs
-from perilscope.plans.exceedance import loss_exceedance
+from perilscope.plans.exceedance import exceeded_losses, loss_exceedance
 
 SCHEMA = "state string, disaster_type string, start_year int, total_damage_usd double"
 
@@ -33,6 +33,23 @@ def test_losses_lie_where_the_exact_distribution_allows(spark):
         assert chance[:loss + 1].sum() >= 1 - 1.1 / r.return_period - 1e-9 and chance[:loss].sum() <= 1 - 0.9 / r.return_period + 1e-9
 
 
+@pytest.mark.parametrize("damages, rate", [
+    ([60] * 5, 300.0), (list(range(1, 400)) + [30_000], 40.0), ([1, 2, 3, 1_000_000_000], 0.9), ([5, 7], 0.01), ([0, 0, 9], 25.0)])
+def test_losses_of_busy_and_uneven_histories(damages, rate):
+    periods = (2, 5, 10, 25, 50, 100, 200)
+    values, counts = np.unique(damages, return_counts=True)
+    got = exceeded_losses(values.astype(float), rate * counts / len(damages), periods)
+    far = 1_000_000_000
+    small, huge = [d for d in damages if d < far], sum(d == far for d in damages) * rate / len(damages)
+    exact = loss_distribution([(rate * len(small) / len(damages), small)], 1 << 20) * np.exp(-huge)
+    for period, loss in zip(periods, got):
+        assert got == sorted(got)
+        if loss < len(exact):
+            assert exact[:int(loss) + 1].sum() >= 1 - 1.1 / period - 1e-9 and exact[:int(np.ceil(loss))].sum() <= 1 - 0.9 / period + 1e-9
+        else:
+            assert loss >= far and exact.sum() < 1 - 0.9 / period
+
+
 def test_no_events(spark):
     assert loss_exceedance(spark.createDataFrame([], SCHEMA)).count() == 0
 
