@@ -16,7 +16,7 @@ from perilscope.config import (BUDGET_PROFILE, DEFAULT_AS_OF, DEFAULT_EXCLUDED_P
                                VULNERABILITY_PROFILE, MedianSettings)
 from perilscope.functions.dates import existing_day
 from perilscope.functions.text import null_na_tokens
-from perilscope.operators import audits, forecast, profile, reports
+from perilscope.operators import audits, calibration, forecast, profile, reports
 from perilscope.operators.baseline import hazard_baseline
 from perilscope.operators import climate as climates
 from perilscope.operators.clean import select_events
@@ -93,6 +93,15 @@ def forecast_skill(spark: SparkSession, root: str) -> DataFrame:
                                    tables.state_climate(spark, root))
 
 
+def calibrated_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    return calibration.calibrated_forecasts(tables.forecast_payloads(spark, root), tables.weather_observations(spark, root),
+                                            tables.state_climate(spark, root))
+
+
+def calibration_errors(spark: SparkSession, root: str) -> DataFrame:
+    return calibration.calibration_errors(calibrated_forecasts(spark, root))
+
+
 def state_anomaly_history(spark: SparkSession, root: str) -> DataFrame:
     climate = tables.state_climate(spark, root)
     tracked = tables.forecast_payloads(spark, root).join(F.broadcast(climate.select("city").distinct()), "city", "left_semi")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from perilscope.functions.timefmt import as_utc, utc_date
 from perilscope.operators.forecast import forecast_slots
+from perilscope.schemas import MEASURE_DECIMAL
 
 #: Each measure with its reading, its normal and its range.
 MEASURES = (
@@ -53,6 +54,21 @@ def climate_at(normals: DataFrame, as_of: datetime) -> DataFrame:
     return normals.where(F.col("month") == as_utc(as_of).month).drop("month")
 
 
+def forecast_days(payloads: DataFrame, climate: DataFrame) -> DataFrame:
+    """Each request's UTC days with all eight slots complete, for tracked cities: mean temperature and
+    wind, total rain.  Sums are exact, so equal forecasts have equal values in any order of slots."""
+    spark = payloads.sparkSession
+    cities = F.broadcast(climate.select("city").distinct())
+    slots = forecast_slots(payloads.join(cities, "city", "left_semi"))
+    total = {name: F.sum(F.col(name).cast(MEASURE_DECIMAL)).cast("double") for name in ("rain_3h", "temp", "wind_speed")}
+    return (slots.groupBy("fetch_id", utc_date(F.col("slot_time"), spark).alias("obs_date"))
+            .agg(F.any_value("city").alias("city"), F.any_value("requested_at").alias("requested_at"),
+                 F.count(F.lit(1)).alias("slots"), F.count_if(F.col("temp").isNotNull() & F.col("wind_speed").isNotNull()).alias("complete"),
+                 total["rain_3h"].alias("rain"), (total["temp"] / SLOTS_A_DAY).alias("temp"), (total["wind_speed"] / SLOTS_A_DAY).alias("wind"))
+            .where((F.col("slots") == SLOTS_A_DAY) & (F.col("complete") == SLOTS_A_DAY))
+            .drop("slots", "complete"))
+
+
 def forecast_skill(payloads: DataFrame, observations: DataFrame, climate: DataFrame) -> DataFrame:
     """Forecast error against observed weather per tracked city, days ahead and measure.
 
@@ -60,13 +76,7 @@ def forecast_skill(payloads: DataFrame, observations: DataFrame, climate: DataFr
     the squared error of the month's normal that the forecast avoids; null where that error is 0.
     """
     spark = payloads.sparkSession
-    cities = F.broadcast(climate.select("city").distinct())
-    slots = forecast_slots(payloads.join(cities, "city", "left_semi"))
-    days = (slots.groupBy("fetch_id", utc_date(F.col("slot_time"), spark).alias("obs_date"))
-            .agg(F.any_value("city").alias("city"), F.any_value("requested_at").alias("requested_at"),
-                 F.count(F.lit(1)).alias("slots"), F.count_if(F.col("temp").isNotNull() & F.col("wind_speed").isNotNull()).alias("complete"),
-                 F.sum("rain_3h").alias("rain"), F.avg("temp").alias("temp"), F.avg("wind_speed").alias("wind"))
-            .where((F.col("slots") == SLOTS_A_DAY) & (F.col("complete") == SLOTS_A_DAY))
+    days = (forecast_days(payloads, climate)
             .withColumn("lead_days", F.date_diff("obs_date", utc_date(F.col("requested_at"), spark)))
             .withColumn("month", F.month("obs_date")))
     normals = monthly_climate_normals(observations, climate).dropDuplicates(["city", "month"]).drop("state")

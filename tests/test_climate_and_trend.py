@@ -8,6 +8,7 @@ import pytest
 
 from perilscope import jobs
 from perilscope.duckdb_sql import DAILY_READINGS_SQL, MONTHLY_CLIMATE_NORMALS_SQL
+from perilscope.operators.calibration import mapped_values
 from perilscope.operators.trend import hazard_frequency_trend
 from tests.compare import assert_same_rows, duckdb_frame
 
@@ -61,6 +62,37 @@ def test_forecast_skill(spark, sf001):
     assert_same_rows(got, pd.DataFrame(want, columns=got.columns), columns=list(got.columns), rel=1e-7)
 
 
+def test_calibrated_forecasts(spark, sf001):
+    got = jobs.calibrated_forecasts(spark, sf001).toPandas()
+    daily = duckdb_frame(sf001, DAILY_READINGS_SQL)
+    readings = {(r.city, pd.Timestamp(r.obs_date).date()): r for r in daily.itertuples()}
+    columns = {"rain": "rain_mm", "temp": "temp_c", "wind": "wind_ms"}
+    corrected = 0
+    for _, own in got.groupby(["city", "measure"]):
+        own = own.assign(asked=own.requested_at.dt.date)
+        known = own.dropna(subset=["observed"])
+        for r in own.itertuples():
+            reading = getattr(readings.get((r.city, r.forecast_date)), columns[r.measure], None)
+            assert (pd.isna(r.observed) and pd.isna(reading)) or r.observed == pytest.approx(reading)
+            past = known[known.forecast_date < r.asked]
+            rank = max(1, (past.raw_value <= r.raw_value).sum())
+            want = r.raw_value if len(past) < 30 else np.sort(past.observed.to_numpy())[rank - 1]
+            assert r.calibrated == want
+            corrected += len(past) >= 30
+    assert corrected > 100 and not got.duplicated(["fetch_id", "forecast_date", "measure"]).any()
+    skill = jobs.forecast_skill(spark, sf001).groupBy("measure").sum("forecasts").toPandas()
+    assert dict(skill.values) == got.dropna(subset=["observed"]).groupby("measure").size().to_dict()
+
+
+def test_corrected_forecasts_of_a_biased_city():
+    days = pd.date_range("2020-01-01", periods=60).date
+    rows = pd.DataFrame({"city": "A", "measure": "temp", "request_date": days, "forecast_date": days, "raw_value": np.arange(60.0) % 10 + 3,
+                         "observed": [None if i == 5 else float(i % 10) for i in range(60)], "n": 2})
+    got = mapped_values(rows, 30).calibrated.to_numpy()
+    assert (got[:16] == rows.raw_value[:16]).all()
+    assert got[16:].tolist() == [i % 10 for i in range(16, 60)]
+
+
 def test_state_weather_against_the_months_normals(spark, sf001):
     normals = {r.state: r for r in jobs.monthly_climate_normals(spark, sf001, "normals_by_month").where("month = 1").collect()}
     weather = jobs.state_weather(spark, sf001, datetime(2026, 1, 20), normals="normals_by_month").collect()
