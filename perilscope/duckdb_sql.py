@@ -602,7 +602,32 @@ WHERE e.start_date IS NOT NULL
 GROUP BY ALL
 """
 
+# Damage known at each age of an entry year, every version looked up anew for every year.
+LOSS_DEVELOPMENT_SQL = f"""
+{_current_sql(BUDGET_PROFILE)},
+entered AS (SELECT dis_no, hazard, year(entry_date) AS entry_year FROM kept),
+ended AS (SELECT year(max(last_update)) - 1 AS last_year FROM disaster_events),
+ages AS (SELECT e.*, a.age FROM entered e, ended, range(0, 200) a(age) WHERE e.entry_year + a.age <= last_year),
+numbers AS (SELECT DISTINCT dis_no, last_update, coalesce({_number('total_damage_kusd')}, 0) AS damage FROM disaster_events),
+latest AS (
+    SELECT a.dis_no, a.hazard, a.entry_year, a.age, coalesce(arg_max(n.damage, n.last_update), 0) AS damage
+    FROM ages a LEFT JOIN numbers n ON n.dis_no = a.dis_no AND year(n.last_update) <= a.entry_year + a.age
+    GROUP BY ALL
+),
+known AS (SELECT hazard, entry_year, age, count(*) AS events, sum(damage) AS damage FROM latest GROUP BY ALL),
+growth AS (
+    SELECT k.hazard, k.age, CASE WHEN sum(k.damage) = 0 THEN 1 ELSE sum(n.damage) / sum(k.damage) END AS growth
+    FROM known k JOIN known n ON n.hazard = k.hazard AND n.entry_year = k.entry_year AND n.age = k.age + 1
+    GROUP BY ALL
+)
+SELECT k.hazard AS disaster_type, k.entry_year, k.events, k.damage AS reported_damage, coalesce(product(g.growth), 1) AS growth_factor,
+       k.damage * coalesce(product(g.growth), 1) AS expected_damage
+FROM known k JOIN ended ON k.entry_year + k.age = last_year LEFT JOIN growth g ON g.hazard = k.hazard AND g.age >= k.age
+GROUP BY k.hazard, k.entry_year, k.events, k.damage
+"""
+
 QUERIES = {
+    "loss_development": LOSS_DEVELOPMENT_SQL,
     "disaster_episodes": DISASTER_EPISODES_SQL,
     "event_weather": EVENT_WEATHER_SQL,
     "monthly_climate_normals": MONTHLY_CLIMATE_NORMALS_SQL,

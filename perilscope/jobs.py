@@ -20,7 +20,7 @@ from perilscope.operators import audits, calibration, forecast, profile, reports
 from perilscope.operators.baseline import hazard_baseline
 from perilscope.operators import climate as climates
 from perilscope.operators.clean import select_events
-from perilscope.operators import episodes, extremes, rate_shifts
+from perilscope.operators import development, episodes, extremes, rate_shifts
 from perilscope.operators import event_weather as weather_records
 from perilscope.operators.risk import (PROBABILITY_COLUMNS, report_order,
                                        risk_tier_summary as tier_summary)
@@ -192,6 +192,11 @@ def disaster_episodes(spark: SparkSession, root: str) -> DataFrame:
     return episodes.disaster_episodes(current_events(tables.disaster_events(spark, root), *days))
 
 
+def loss_development(spark: SparkSession, root: str) -> DataFrame:
+    raw = tables.disaster_events(spark, root)
+    return development.loss_development(current_events(raw, "entry_date"), raw)
+
+
 def event_weather(spark: SparkSession, root: str, days: int = 14) -> DataFrame:
     start = [f"start_{part}" for part in ("year", "month", "day")]
     events = current_events(tables.disaster_events(spark, root), *start).withColumn("start_date", existing_day(*map(F.col, start)))
