@@ -6,6 +6,8 @@ words repeat, so that the difference of two scores predicts which is labelled be
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,14 +16,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perilscope.llm import hashing
+from perilscope.operators.quantiles import exact_quantiles
+from perilscope.session import materialize
 
 
 @dataclass(frozen=True)
 class QualitySettings:
-    """At most ``sample`` labelled documents are learnt from, in ``pairs`` random pairs of a better
-    and a worse one.  Texts below ``threshold`` are rejected."""
+    """Labelled documents are learnt from in groups of about ``group``, each with about ``least`` of both
+    kinds or all there are, in ``pairs`` pairs of a better and a worse one or as many as hold every
+    document.  Texts below ``threshold`` are rejected."""
 
-    sample: int = 20_000
+    group: int = 20_000
+    least: int = 1_000
     pairs: int = 100_000
     penalty: float = 1e-3
     threshold: float = 0.3
@@ -101,53 +107,97 @@ class QualityModel:
     level: float
 
     def score(self, features: np.ndarray) -> np.ndarray:
-        """From 0 to 1; ``level`` where the raw score is at the cut.  Equal rows score the same in any batch."""
-        raw = (features * self.weights).sum(axis=1) - self.cut
+        """From 0 to 1; ``level`` where the raw score is at the cut."""
+        raw = raw_scores(features, self.weights) - self.cut
         return 1 / (1 + np.exp(-np.clip(raw + np.log(self.level / (1 - self.level)), -500, 500)))
 
 
-def fit(features: np.ndarray, quality: np.ndarray, settings: QualitySettings) -> QualityModel:
-    """The cut lies at the quantile of scores that is the share of worse rows.  Without rows of both
-    kinds every text scores 0.5."""
-    good, bad = np.flatnonzero(quality == 1), np.flatnonzero(quality != 1)
-    if not len(good) or not len(bad):
-        return QualityModel(np.zeros(WIDTH), 0.0, 0.5)
-    rng = np.random.default_rng(0)
-    weights = learn_weights(features, rng.choice(good, settings.pairs), rng.choice(bad, settings.pairs), settings.penalty)
-    cut = float(np.quantile(features @ weights, len(bad) / len(quality)))
-    return QualityModel(weights.astype(float), cut, settings.threshold)
+def raw_scores(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Equal rows score the same in any batch."""
+    return (features * weights).sum(axis=1)
 
 
-def learn_quality(docs: DataFrame, labels: DataFrame, settings: QualitySettings = QualitySettings()) -> QualityModel:
-    """Learn from up to ``settings.sample`` of the labelled documents (doc_id, quality), chosen by a hash."""
-    chosen = labels.where("quality is not null").select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.sample)
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+def covering_pairs(good: np.ndarray, bad: np.ndarray, pairs: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least ``pairs`` random pairs, with every row of both kinds in one at least, about equally often."""
+    size = max(pairs, len(good), len(bad))
+    return np.resize(good, size), np.random.default_rng(0).permutation(np.resize(bad, size))
+
 
+def labelled_features(texts: DataFrame) -> DataFrame:
+    """(key, good, features) for each row of (key, good, text)."""
     def features(batches):
         for batch in batches:
             first = 0
             for part in hashing.steps(batch["text"], STEP):
                 rows = [row.tobytes() for row in text_features(part).astype(np.float32)]
-                quality = batch["quality"].slice(first, len(part)).cast(pa.int32())
-                yield pa.RecordBatch.from_arrays([quality, pa.array(rows, pa.binary())], names=["quality", "features"])
+                known = [batch[name].slice(first, len(part)) for name in ("key", "good")]
+                yield pa.RecordBatch.from_arrays([*known, pa.array(rows, pa.binary())], names=["key", "good", "features"])
                 first += len(part)
 
-    # in a fixed order, so that every run learns the same
-    rows = texts.mapInArrow(features, "quality int, features binary").toPandas().sort_values(["features", "quality"])
-    matrix = np.frombuffer(b"".join(rows["features"]), np.float32).reshape(-1, WIDTH)
-    return fit(matrix, rows["quality"].to_numpy(), settings)
+    return texts.mapInArrow(features, "key long, good boolean, features binary")
 
 
-def quality_score(text: Column, model: QualityModel) -> Column:
-    """The score of each text; null is empty."""
+def mean_weights(texts: DataFrame, count: dict[bool, int], settings: QualitySettings) -> np.ndarray:
+    """The mean of the weights that each group of the rows (key, good, text) gives.
+
+    Rows are dealt to groups by their key.  Those of a rare kind go to several groups, so that all
+    groups can compare.
+    """
+    groups = math.ceil(sum(count.values()) / settings.group)
+    good, bad = (min(groups, math.ceil(groups * settings.least / count[kind])) for kind in (True, False))
+    copy = F.explode(F.sequence(F.lit(0), F.when(F.col("good"), good - 1).otherwise(bad - 1)))
+
+    def learn(table: pa.Table) -> pa.Table:
+        # in a fixed order, so that every run learns the same
+        table = table.sort_by([(name, "ascending") for name in ("key", "good", "features")])
+        rows = np.frombuffer(b"".join(table["features"].to_pylist()), np.float32).reshape(-1, WIDTH)
+        kind = table["good"].to_numpy()
+        better, worse = np.flatnonzero(kind), np.flatnonzero(~kind)
+        found = []
+        if len(better) and len(worse):
+            found = [learn_weights(rows, *covering_pairs(better, worse, settings.pairs), settings.penalty).tolist()]
+        return pa.table({"group": table["group"][:len(found)], "weights": pa.array(found, pa.list_(pa.float64()))})
+
+    dealt = labelled_features(texts).select("*", copy.alias("copy")).withColumn("group", (F.pmod("key", F.lit(groups)) + F.col("copy")) % groups)
+    learnt = dealt.drop("copy").groupBy("group").applyInArrow(learn, "group long, weights array<double>").collect()
+    return np.mean([row.weights for row in sorted(learnt)], axis=0)
+
+
+def learn_quality(docs: DataFrame, labels: DataFrame, settings: QualitySettings = QualitySettings()) -> QualityModel:
+    """Learn from all labelled documents (doc_id, quality).
+
+    The cut lies at the quantile of their scores that is the share of worse ones.  Without documents of
+    both kinds every text scores 0.5.
+    """
+    known = labels.where("quality is not null").select("doc_id", (F.col("quality") == 1).alias("good"))
+    count = {row.good: row["count"] for row in docs.select("doc_id").join(known, "doc_id").groupBy("good").count().collect()}
+    if len(count) < 2:
+        return QualityModel(np.zeros(WIDTH), 0.0, 0.5)
+    # there may be as many labels as documents, too many to broadcast
+    texts = docs.select("doc_id", "text").join(known.hint("merge"), "doc_id").select(F.xxhash64("doc_id").alias("key"), "good", "text")
+    weights = mean_weights(texts, count, settings)
+    # scored before the join, which then moves no texts
+    raw = docs.select("doc_id", text_scores(F.col("text"), lambda rows: raw_scores(rows, weights)).alias("raw"))
+    scores = materialize(raw.join(known, "doc_id").select(F.lit(0).alias("all"), "raw"), "quality_scores")
+    cut = exact_quantiles(scores, ["all"], "raw", [count[False] / sum(count.values())]).first()
+    return QualityModel(weights, cut["quantile"], settings.threshold)
+
+
+def text_scores(text: Column, score: Callable[[np.ndarray], np.ndarray]) -> Column:
+    """What ``score`` gives for the features of each text; null is empty."""
     @F.arrow_udf("double")
     def compute(texts: pa.Array) -> pa.Array:
-        parts = [model.score(text_features(part)) for part in hashing.steps(texts, STEP)]
+        parts = [score(text_features(part)) for part in hashing.steps(texts, STEP)]
         return pa.array(np.concatenate([np.zeros(0), *parts]))
 
     return compute(F.coalesce(text, F.lit("")))
 
 
+def quality_score(text: Column, model: QualityModel) -> Column:
+    """The score of each text; null is empty."""
+    return text_scores(text, model.score)
+
+
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """(doc_id, score) for every row of ``docs``, from the text alone; other columns are ignored."""
     return docs.select("doc_id", quality_score(F.col("text"), model).alias("score"))

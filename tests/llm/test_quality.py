@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from perilscope.llm import quality
-from perilscope.llm.quality import KINDS, learn_quality, learn_weights, score_quality, text_features
+from perilscope.llm.quality import KINDS, QualitySettings, covering_pairs, learn_quality, learn_weights, score_quality, text_features
 
 
 def test_held_out_accuracy(spark, sf001):
@@ -47,3 +47,32 @@ def test_weights_are_those_of_a_plain_optimiser():
     for _ in range(20_000):
         plain -= 0.1 * (0.05 * plain - (gaps / (1 + np.exp(gaps @ plain))[:, None]).mean(axis=0))
     assert np.allclose(learn_weights(rows, better, worse, 0.05), plain, atol=1e-3)
+
+
+def test_every_labelled_document_is_learnt_from(spark):
+    # made-up texts: one word marks the few good ones, and most groups would have none of these by chance
+    rows = [(i, f"plain {i % 7} text" + " sterling" * (i % 100 == 0), int(i % 100 == 0)) for i in range(1000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    seen = spark.sparkContext.accumulator(0)
+    learn = quality.learn_weights
+
+    def counted(features, better, worse, penalty):
+        seen.add(len(np.unique(np.append(better, worse))))
+        return learn(features, better, worse, penalty)
+
+    quality.learn_weights = counted
+    try:
+        model = learn_quality(table, table, QualitySettings(group=50, least=10, pairs=10))
+    finally:
+        quality.learn_weights = learn
+    assert seen.value == 990 + 20 * 10
+    raw = text_features(pa.array([r[1] for r in rows])) @ model.weights
+    assert np.isclose(model.cut, np.quantile(raw, 0.99))
+    assert all((r.score >= 0.3) == (r.doc_id % 100 == 0) for r in score_quality(table, model).collect())
+
+
+def test_pairs_hold_every_row():
+    for good, bad, pairs in ((3, 50, 10), (50, 3, 10), (5, 5, 100)):
+        better, worse = covering_pairs(np.arange(good), np.arange(bad) + 100, pairs)
+        assert len(better) == len(worse) == max(good, bad, pairs)
+        assert set(better) == set(range(good)) and set(worse) == set(range(100, 100 + bad))
