@@ -27,6 +27,9 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+#: Fields may hold line breaks, so one task reads a whole CSV file; files are kept this short for it.
+ROWS_PER_FILE = 100_000
+
 
 def read_raw_events_csv(spark: SparkSession, path: str, schema: T.StructType = RAW_EVENTS,
                         multiline: bool = True, timestamp_format: str = TIMESTAMP_FORMAT
@@ -49,7 +52,8 @@ def read_public_export(spark: SparkSession, path: str) -> DataFrame:
     """Read a headered export whose headings are those of the public download, in any order.
 
     Headings are rewritten to column names (two that become equal are an error); columns that the
-    raw table declares with another type than text are cast.  A missing path fails.
+    raw table declares with another type than text are cast.  A missing path fails.  As fields may hold
+    line breaks, each file is read by one task; large exports should land as many files.
     """
     text = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
     df = normalize_column_names(text)
@@ -58,9 +62,12 @@ def read_public_export(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write headered CSV, replacing earlier output; fields are quoted where needed."""
+    """Write headered CSV, replacing earlier output; fields are quoted where needed.
+
+    Without ``single_file``, no file has more than ROWS_PER_FILE rows.
+    """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    out.write.mode("overwrite").options(**CSV_OPTIONS, maxRecordsPerFile=0 if single_file else ROWS_PER_FILE).csv(path)
 
 
 def write_sorted_csv(df: DataFrame, path: str, order: Sequence[Column]) -> None:

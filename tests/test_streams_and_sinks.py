@@ -16,9 +16,9 @@ from perilscope.operators.forecast import QUARANTINE_COLUMNS, SUMMARY_COLUMNS
 from perilscope.operators.versions import compact, merge_latest, read_current
 from perilscope.plans.budget import budget_baseline, latest_usable_forecasts, recommendations
 from perilscope.schemas import RAW_EVENT_COLUMNS, RAW_EVENTS
-from perilscope.sources import tables
+from perilscope.sources import files, tables
 from perilscope.sources.catalog import publish_table, save_table
-from perilscope.sources.files import (read_ranked_csv, read_raw_events_csv, write_csv,
+from perilscope.sources.files import (read_public_export, read_ranked_csv, read_raw_events_csv, write_csv,
                                       write_ranked_csv)
 from perilscope.streaming.budget import start_live_budget_stream
 from perilscope.streaming.events import start_event_versions_stream
@@ -203,6 +203,18 @@ def test_export_csv_round_trip_with_odd_text(spark):
         read_raw_events_csv(spark, path + "-missing").count()
 
 
+def test_long_exports_are_read_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "ROWS_PER_FILE", 10)
+    df = spark.range(95).coalesce(1).select(F.format_string("line %d\nand another", "id").alias("Dis No"))
+    write_csv(df, str(tmp_path / "parts"))
+    parts = list((tmp_path / "parts").glob("*.csv"))
+    assert len(parts) == 10 and all(p.read_text().count("and another") <= 10 for p in parts)
+    back = read_public_export(spark, str(tmp_path / "parts"))
+    assert sorted(r.dis_no for r in back.collect()) == sorted(r[0] for r in df.collect())
+    write_csv(df, str(tmp_path / "one"), single_file=True)
+    assert len(list((tmp_path / "one").glob("*.csv"))) == 1
+
+
 def test_ranked_report_file(spark, sf0001):
     report = jobs.budget_recommendations(spark, sf0001)
     path = os.path.join(tempfile.mkdtemp(prefix="report-"), "budget")
